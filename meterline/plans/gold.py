@@ -67,3 +67,5 @@ SELECT pickup_year, pickup_month, taxi_type, pickup_location_id,
        count(total_amount) AS n_total
 FROM bronze GROUP BY 1, 2, 3, 4
 """
+
+PUBLISH_GOLD_JDBC_SQL = TRIPS_PER_MONTH_SQL
