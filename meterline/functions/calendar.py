@@ -52,10 +52,16 @@ def minutes_between(start: Column, end: Column) -> Column:
     return seconds_between(start, end) / 60.0
 
 
+def _elapsed_seconds(start: Column, end: Column) -> Column:
+    """Exact elapsed seconds as decimal(20,6). Subtracting zone-free timestamps
+    gives a day-time interval computed on wall-clock values alone, whatever the
+    session time zone (no daylight-saving gaps are applied)."""
+    return (end - start).cast("interval second").cast("decimal(20,6)")
+
+
 def micros_between(start: Column, end: Column) -> Column:
-    """Whole microseconds from start to end. On zone-free timestamps this is
-    plain wall-clock arithmetic, unaffected by the session time zone."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    """Whole microseconds from start to end on wall-clock values."""
+    return (_elapsed_seconds(start, end) * 1000000).cast("bigint")
 
 
 def seconds_between(start: Column, end: Column) -> Column:
