@@ -39,10 +39,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the shared checkpoint folder and drop its lineage.
+    """Write ``df`` as a Parquet table in the shared folder and continue from the written copy.
 
     Iterative jobs call this every few rounds so that plans stay short and a
-    lost executor recomputes from the last checkpoint, not from the first scan.
+    lost executor recomputes from the last written copy, not from the first
+    scan. A written table (rather than ``DataFrame.checkpoint``) also starts a
+    fresh plan with no constraints carried over from the old one.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_folder(spark, "lineage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
