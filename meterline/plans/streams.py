@@ -288,3 +288,110 @@ STREAM_ERROR_RATE_SQL = _windows_sql(
            "count(*) FILTER (WHERE status <> '200') / count(*) > 0.05 AS flagged", "1, 2, 3")
 
 STREAM_ACTIVE_CLIENTS_SQL = _windows_sql(15, 2, "count(DISTINCT ip) AS clients", "1, 2")
+
+
+def seeded_word_counts(spark: SparkSession, lines: DataFrame, initial: DataFrame, folder: str) -> DataFrame:
+    """Running word totals that start from ``initial`` (word, count).
+
+    The stream keeps its own running counts; each batch merges them with the
+    initial state (seed count plus stream count, 0 where absent) and replaces
+    the result, so totals survive restarts through the stream's checkpoint.
+    """
+    seed = initial.select("word", F.col("count").cast("bigint").alias("seed"))
+    result = f"{folder}/result"
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        merged = df.join(seed, "word", "full_outer").select(
+            "word", (F.coalesce("seed", F.lit(0)) + F.coalesce("count", F.lit(0))).cast("bigint").alias("count"))
+        merged.write.mode("overwrite").parquet(result)
+
+    run_to_end(st.running_word_counts(lines), f"{folder}/checkpoint", mode="complete", batch=batch)
+    return spark.read.parquet(result)
+
+
+def stream_kmeans_pickups(spark: SparkSession, root: str, k: int = 4, decay: float = 0.5) -> DataFrame:
+    """Pickup clusters (hour of day, trip distance) updated per batch, older batches forgotten by ``decay``.
+
+    Returns the centres after every batch: (batch_id, cluster, pickup_hour, trip_distance, weight).
+    """
+    import numpy as np
+
+    from meterline.streaming.online import kmeans_update, save_state
+
+    folder = run_folder(spark, "stream_kmeans_pickups")
+    feats = ["pickup_hour", "trip_distance"]
+    points = (_bronze_stream(spark, root, files_per_batch=1)
+              .select(F.hour("pickup_ts").cast("double").alias("pickup_hour"), "trip_distance")
+              .filter(F.col("trip_distance").between(0, 100)))
+    state = {"c": np.array([[float(h), 1.0 + i] for i, h in enumerate(np.linspace(3, 21, k))]), "w": np.zeros(k)}
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        state["c"], state["w"] = kmeans_update(state["c"], state["w"], df, feats, decay)
+        save_state(spark, f"{folder}/centres", batch_id, {"c": state["c"].tolist(), "w": state["w"].tolist()})
+
+    run_to_end(points, f"{folder}/checkpoint", batch=batch)
+    saved = spark.read.parquet(f"{folder}/centres")
+    parsed = saved.select("batch_id", F.from_json("state", "c array<array<double>>, w array<double>").alias("s"))
+    return parsed.select("batch_id", F.posexplode(F.arrays_zip("s.c", "s.w")).alias("cluster", "z")).select(
+        F.col("batch_id").cast("bigint"), F.col("cluster").cast("int"), F.col("z.c")[0].alias("pickup_hour"),
+        F.col("z.c")[1].alias("trip_distance"), F.col("z.w").alias("weight"))
+
+
+def stream_online_fare_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares line of total amount on distance learned from the yellow stream batch by batch,
+    scoring the green stream with the model as it stands; (batch_id, n_seen, intercept, slope, rmse)."""
+    import numpy as np
+
+    from meterline.streaming.online import least_squares_solution, least_squares_update
+
+    folder = run_folder(spark, "stream_online_fare_regression")
+    trips = _bronze_stream(spark, root, files_per_batch=1).select("taxi_type", "trip_distance", "total_amount")
+    state = {"s": np.zeros(5)}
+    out = f"{folder}/scores"
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        state["s"] = least_squares_update(state["s"], df.filter(F.col("taxi_type") == "yellow"),
+                                          "trip_distance", "total_amount")
+        b0, b1 = least_squares_solution(state["s"])
+        scored = df.filter((F.col("taxi_type") == "green") & F.col("trip_distance").isNotNull()
+                           & F.col("total_amount").isNotNull())
+        err = scored.agg(F.sqrt(F.avg((F.lit(b0) + F.lit(b1) * F.col("trip_distance") - F.col("total_amount")) ** 2))
+                         .alias("rmse")).first()["rmse"]
+        spark.createDataFrame([(batch_id, int(state["s"][0]), b0, b1, err)],
+                              "batch_id long, n_seen long, intercept double, slope double, rmse double") \
+            .write.mode("overwrite").parquet(f"{out}/part={batch_id}")
+
+    run_to_end(trips, f"{folder}/checkpoint", batch=batch)
+    return spark.read.parquet(out).drop("part")
+
+
+def kafka_lines(spark: SparkSession, servers: str, topics: str) -> DataFrame:
+    """Values of Kafka topics as text lines (needs the Kafka connector on the classpath)."""
+    raw = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topics).load()
+    return decode_kafka(raw)
+
+
+def decode_kafka(records: DataFrame) -> DataFrame:
+    """Kafka records (key, value binary, topic, partition, offset, timestamp) to (topic, value string)."""
+    return records.select("topic", F.col("value").cast("string").alias("value"))
+
+
+def kafka_trip_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Access-log lines carried as Kafka-shaped records, decoded and counted per requested trip file.
+
+    The log table is first landed as records in the Kafka source's shape; the
+    decoding and counting are the same code a live Kafka stream would use.
+    """
+    folder = run_folder(spark, "kafka_trip_lines")
+    lines = read_table(spark, root, "access_lines")
+    (lines.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+                  F.lit("access-log").alias("topic"), F.lit(0).alias("partition"),
+                  F.monotonically_increasing_id().alias("offset"))
+     .write.parquet(f"{folder}/records"))
+    schema = spark.read.parquet(f"{folder}/records").schema
+    decoded = decode_kafka(stream_files(spark, f"{folder}/records", schema))
+    parsed = parsed_rows(decoded)
+    files = F.regexp_extract(F.col("target"), r"([a-z]+_tripdata_\d{4}-\d{2})\.parquet", 1)
+    counts = parsed.select(files.alias("trip_file")).filter(F.col("trip_file") != "").groupBy("trip_file").agg(
+        F.count(F.lit(1)).alias("requests"))
+    return _complete_result(spark, counts, "kafka_trip_counts")
