@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.batches import quoted
+from meterline.operators.joins import bounded_broadcast
+from meterline.sources.storage import cut_lineage
 
 LEAST_SUPPORT = 0.002
 LEAST_EXAMPLES = 5
@@ -95,7 +97,7 @@ def match_rules(df: DataFrame, rules: list[tuple[list[str], str, float]]) -> Dat
             .join(F.broadcast(index), "word").filter(F.size(F.array_except("needed", "held")) == 0)
             .groupBy("_known").agg(F.min(F.struct("rank", "needed", "verdict")).alias("r"))
             .select("_known", F.array_join("r.needed", " + ").alias("mined"), F.col("r.verdict").alias("mined_verdict")))
-    return marked.join(best, "_known", "left").drop("_known")
+    return marked.join(bounded_broadcast(cut_lineage(best)), "_known", "left").drop("_known")
 
 
 def judge_urls(df: DataFrame, listed: dict[str, str], url: str = "url") -> DataFrame:
