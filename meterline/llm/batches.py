@@ -54,18 +54,32 @@ def add_columns(df: DataFrame, inputs: list[str], added: str,
 
 
 class Remembered(dict):
-    """Results of ``make`` by key; forgets all of them when there are more than ``most``."""
+    """Results of ``make`` by key, at most ``most`` of them.
+
+    When half of that is full, it becomes the older half and replaces the one
+    before; what is asked for again moves back. So keys that come up often stay.
+    """
 
     def __init__(self, make: Callable, most: int):
         super().__init__()
-        self._make, self._most = make, most
+        self._make, self._half, self._older = make, most // 2, {}
 
     def __missing__(self, key):
-        if len(self) >= self._most:
+        value = self._older.get(key)
+        return self.remember(key, self._make(key) if value is None else value)
+
+    def remember(self, key, value):
+        """Stores and returns a value that was made elsewhere."""
+        if len(self) >= self._half:
+            self._older = dict(self)
             self.clear()
-        self[key] = value = self._make(key)
+        self[key] = value
         return value
 
+    def unknown(self, keys: set) -> list:
+        """Those of ``keys`` that would have to be made."""
+        return [k for k in keys if k not in self and k not in self._older]
+
 
 def utf8(column: pa.Array) -> list[bytes]:
     """The texts of an Arrow column as UTF-8 bytes; a null is an empty text."""

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from meterline.llm.batches import Remembered
+from meterline.llm.batches import ROWS_AT_ONCE, Remembered
 from meterline.sources.storage import cut_lineage
 
 SEQUENCE = 2048
@@ -49,15 +49,30 @@ class ByteLevelEncoder:
         if split.get("type") != "ByteLevel" or not split.get("use_regex") or split.get("add_prefix_space"):
             raise ValueError("only byte-level vocabularies that split words by their leading blank")
         self._pieces = Remembered(self._encode, REMEMBERED_PIECES)
+        self._blank = np.zeros(self._tokenizer.get_vocab_size(), bool)  # tokens that start with a blank
+        self._blank[[i for t, i in self._tokenizer.get_vocab().items() if t.startswith("\u0120")]] = True
 
     def _encode(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a whole text. Words are encoded once and remembered; rare white space needs the text as one."""
-        if _BROKEN.search(text) or "\0" in text:
-            return np.frombuffer(self._encode(text), "<u4")
-        return np.frombuffer(b"".join(map(self._pieces.__getitem__, text.replace(" ", "\0 ").split("\0"))), "<u4")
+    def _learn(self, pieces: set[str]) -> None:
+        """Encodes new pieces as one text and cuts its ids where a token starts with a blank."""
+        plain = [p for p in self._pieces.unknown(pieces) if p[:1] == " " and p[1:].strip() and "<|" not in p]
+        if not plain:
+            return
+        ids = np.array(self._tokenizer.encode_batch_fast(["".join(plain)], add_special_tokens=False)[0].ids, "<u4")
+        starts = np.flatnonzero(self._blank[ids])
+        if len(starts) == len(plain):
+            packed, edges = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
+            for piece, at, to in zip(plain, edges, edges[1:]):
+                self._pieces.remember(piece, packed[at:to])
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of whole texts. Words are encoded once and remembered; rare white space needs its text as one."""
+        cut = [None if _BROKEN.search(t) or "\0" in t else t.replace(" ", "\0 ").split("\0") for t in texts]
+        self._learn(set().union(*(pieces for pieces in cut if pieces)))
+        return [np.frombuffer(self._encode(text) if pieces is None else b"".join(map(self._pieces.__getitem__, pieces)),
+                              "<u4") for text, pieces in zip(texts, cut)]
 
     @property
     def id_type(self) -> str:
@@ -72,7 +87,7 @@ def encoder(spec: str) -> ByteLevelEncoder:
 
 
 class _SequenceWriter:
-    """Cuts ids into sequences and writes them in batches, never holding more than one batch."""
+    """Cuts ids into sequences and writes them in batches of equal size but for the last one."""
 
     def __init__(self, sink, id_type: str, length: int):
         self._type, self._length = np.dtype(id_type), length
@@ -86,7 +101,7 @@ class _SequenceWriter:
         self._waiting.append(ids.astype(self._type))
         self._count += len(ids)
         if self._count >= self._length * SEQUENCES_AT_ONCE:
-            self._write(self._count // self._length)
+            self._write(self._count // (self._length * SEQUENCES_AT_ONCE) * SEQUENCES_AT_ONCE)
 
     def _write(self, rows: int) -> None:
         """The next ``rows`` sequences; the last one may need filling up."""
@@ -135,10 +150,10 @@ def write_token_files(df: DataFrame, spec: str, folder: str, key: str = "doc_id"
                 schema = pa.schema([("key", batch.schema.field(0).type), ("start", pa.int64()), ("tokens", pa.int64())])
                 index = pa.ipc.new_file(sinks[1], schema)
             sizes = []
-            for value in batch.column(1):
-                ids = np.append(own.encode(value.as_py() or ""), np.uint32(end))
-                writer.add(ids)
-                sizes.append(len(ids))
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                for ids in own.encode([t or "" for t in batch.column(1).slice(at, ROWS_AT_ONCE).to_pylist()]):
+                    writer.add(np.append(ids, np.uint32(end)))
+                    sizes.append(len(ids) + 1)
             starts = total + np.cumsum([0, *sizes[:-1]])
             index.write_batch(pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(starts, pa.int64()), pa.array(sizes, pa.int64())], schema=schema))
