@@ -31,6 +31,7 @@ REMEMBERED_PIECES = 400_000
 REMEMBERED_PAIRS = 2_000_000
 _FINAL = 0x1000  # moves the last letter of a word to letters of their own
 _NEVER = float("inf")
+_PLAIN = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,]?)")
 
 
 class PrefixEncoder:
@@ -132,15 +133,27 @@ class TextCodec:
         words = PrefixEncoder(spec)
         self._word = Remembered(lambda w: np.array(words.encode(w), "<u4").tobytes(), REMEMBERED_PIECES)
         self._piece = Remembered(self._encode_piece, REMEMBERED_PIECES)
+        self._letters = self._byte_letters(json.dumps(conf["pre_tokenizer"]))
         self._special = {t["content"]: np.array([t["id"]], "<u4").tobytes() for t in conf["added_tokens"]}
         self._specials = re.compile("(" + "|".join(map(re.escape, self._special)) + ")") if self._special else None
         names = {i: t for t, i in conf["model"]["vocab"].items()} | {t["id"]: t["content"] for t in conf["added_tokens"]}
         self._names = [names.get(i, "") for i in range(max(names) + 1)]
 
+    def _byte_letters(self, splitting: str) -> dict[int, str]:
+        """The letter that stands for each byte, if words are runs of letters spelled in bytes; else nothing."""
+        if "ByteLevel" not in splitting or self._normal("A\u00c9") != "a\u00e9" or len(self._split("a\u00e9a.")) != 2:
+            return {}
+        pairs = [(chr(b), "".join(w for w, _ in self._split(chr(b)))) for b in range(0xdf, 0x100) if chr(b).isalpha()]
+        spelled = {ord(k): v for c, word in pairs for k, v in zip(c.encode().decode("latin-1"), word)}
+        return spelled | {b: chr(b) for b in range(ord("a"), ord("z") + 1)}
+
     def _encode_piece(self, piece: str) -> bytes:
         """Ids of a piece of text between blanks; it may hold special tokens and rarer white space."""
         if not piece:
             return b""
+        if self._letters and (plain := _PLAIN.fullmatch(piece)):  # most pieces are one word, with a stop or comma at most
+            word, stop = plain.groups()
+            return self._word[word.lower().encode().decode("latin-1").translate(self._letters)] + (self._word[stop] if stop else b"")
         parts = self._specials.split(piece) if self._specials else [piece]
         return b"".join(self._special[p] if i % 2 else b"".join(self._word[w] for w, _ in self._split(self._normal(p)))
                         for i, p in enumerate(parts) if p)
