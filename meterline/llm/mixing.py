@@ -95,11 +95,10 @@ def mix(df: DataFrame, labelled: DataFrame, weights: dict[str, float], key: str
         return (_with_words(df, text).withColumns({"n_tokens": F.size("_words").cast("long"), "membership": even,
                                                    "rate": F.lit(1.0), "copies": F.lit(1)}).drop("_words"))
     model = train_domains(labelled, domains, text)
-    members = cut_lineage(add_memberships(df.select(text), model, text).select("n_tokens", "membership"))
+    members = cut_lineage(add_memberships(df.drop("rate", "copies"), model, text))
     rate, _ = fit_rates(members, list(weights.values()), least)
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(SEED), F.col(key)), 11) + 0.5) / float(1 << 53)
-    return (add_memberships(df.drop("rate", "copies"), model, text).withColumn("rate", rate)
-            .withColumn("copies", F.floor(F.col("rate") + draw).cast("int")))
+    return members.withColumn("rate", rate).withColumn("copies", F.floor(F.col("rate") + draw).cast("int"))
 
 
 def repeat_rows(df: DataFrame, copies: str = "copies") -> DataFrame:
