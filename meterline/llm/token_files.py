@@ -34,7 +34,7 @@ from meterline.sources.storage import cut_lineage
 SEQUENCE = 2048
 SEQUENCES_AT_ONCE = 256
 END = 0
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 1_000_000
 
 _BROKEN = re.compile(r"\s (?:\s|\Z)")  # a blank that does not simply begin the next word
 
