@@ -14,9 +14,9 @@ def interleave(df: DataFrame, shards: int, key: str = "doc_id", source: str = "s
 
     Rows are shuffled by a seeded hash within their source and ranked there.
     Sorting all rows by rank / source size spreads every source evenly over
-    the whole order, so that equal cuts of it have the same mixture: each
-    source's count differs by about one between shards, and shard sizes by at
-    most one. Null sources count as a source of their own. The two sorts carry
+    the whole order, so that equal cuts of it have the same mixture: between
+    shards a source's count differs by at most two, plus the number of sources
+    times its share of the rows, and shard sizes by at most one. Null sources count as a source of their own. The two sorts carry
     every column, so give narrow rows and attach texts when the shards are
     written. An empty table gives an empty result; columns called ``shard``
     and ``slot`` are replaced.
