@@ -20,9 +20,12 @@ def stream_files(spark: SparkSession, folder: str, schema: T.StructType, fmt: st
 
 
 def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Table ``{root}/{name}.parquet`` read as a stream."""
-    schema = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet").schema
-    return stream_files(spark, root, schema, glob=f"{name}.parquet", files_per_batch=files_per_batch)
+    """Table ``{root}/{name}.parquet`` read as a stream, be it one file or a folder of part files."""
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    table = spark.read.parquet(path)
+    if all(f.endswith(f"/{name}.parquet") for f in table.inputFiles()):
+        return stream_files(spark, root, table.schema, glob=f"{name}.parquet", files_per_batch=files_per_batch)
+    return stream_files(spark, path, table.schema, files_per_batch=files_per_batch)
 
 
 def run_to_end(df: DataFrame, checkpoint: str, mode: str = "append",
