@@ -1,57 +1,27 @@
-"""Tail probabilities for test statistics computed on the driver from aggregated numbers."""
+"""Significance tests on the driver from aggregated numbers."""
 
 from __future__ import annotations
 
 import math
 
+from pyspark.sql import SparkSession
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 1000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
-
-
-def regularized_beta(a: float, b: float, x: float) -> float:
-    """I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    ln_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(ln_front) * _betacf(a, b, x) / a
-    return 1.0 - math.exp(ln_front) * _betacf(b, a, 1.0 - x) / b
-
-
-def student_t_two_sided(t: float, df: float) -> float:
-    """Two-sided p-value of Student's t with ``df`` degrees of freedom."""
-    return regularized_beta(df / 2.0, 0.5, df / (df + t * t))
-
-
-def welch_test(n1: int, m1: float, v1: float, n2: int, m2: float, v2: float) -> tuple[float, float, float]:
-    """(t, Welch-Satterthwaite df, two-sided p) for two samples' counts, means and sample variances."""
+
+def student_t_two_sided(spark: SparkSession, t: float, df: float) -> float:
+    """Two-sided p-value of Student's t with ``df`` degrees of freedom, from the math library that Spark ships."""
+    distribution = spark.sparkContext._jvm.org.apache.commons.math3.distribution.TDistribution(float(df))
+    return min(1.0, 2.0 * distribution.cumulativeProbability(-abs(float(t))))
+
+
+def welch_test(spark: SparkSession, n1: int, m1: float, v1: float, n2: int, m2: float,
+               v2: float) -> tuple[float | None, float | None, float | None]:
+    """(t, Welch-Satterthwaite df, two-sided p) for two samples' counts, means and sample variances.
+
+    All three are None where the test is undefined: fewer than two values on a side, or no spread at all.
+    """
+    if min(n1, n2) < 2 or not v1 + v2 > 0:
+        return None, None, None
     a, b = v1 / n1, v2 / n2
     t = (m1 - m2) / math.sqrt(a + b)
     df = (a + b) ** 2 / (a * a / (n1 - 1) + b * b / (n2 - 1))
-    return t, df, student_t_two_sided(t, df)
+    return t, df, student_t_two_sided(spark, t, df)

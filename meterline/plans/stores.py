@@ -74,6 +74,7 @@ def gold_catalog_tables(spark: SparkSession, root: str) -> DataFrame:
     counts = gold.trips_per_month(load_bronze(spark, root)).select("pickup_month", "taxi_type", "trips_count",
                                                                      "pickup_year")
     catalog.insert_overwrite_partitions(counts, table)
+    catalog.drop_other_partitions(table, "pickup_year", counts)
     catalog.register_external(spark, "gold.taxi_zones_external", table_path(root, "taxi_zones"))
     return spark.table(table).select("pickup_month", "taxi_type", "trips_count", "pickup_year")
 

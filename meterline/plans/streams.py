@@ -5,11 +5,13 @@ from __future__ import annotations
 
 import logging
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.distributions import welch_test
 from meterline.operators.bronze import build_bronze
+from meterline.operators.joins import bounded_broadcast
 from meterline.plans.logs import PARSED_ACCESS_LINES_SQL
 from meterline.plans.text import DOCUMENT_WORD_COUNT_SQL
 from meterline.plans.trips import BRONZE_SQL
@@ -18,7 +20,9 @@ from meterline.sources.storage import run_folder
 from meterline.sources.tables import read_table
 from meterline.sources.trips import FLEETS
 from meterline.streaming import transforms as st
-from meterline.streaming.runner import run_to_end, stream_files, stream_table
+from meterline.streaming.online import (kmeans_update, least_squares_solution, least_squares_update, load_state,
+                                        save_state)
+from meterline.streaming.runner import land_files, run_to_end, stream_files, stream_table
 
 log = logging.getLogger(__name__)
 
@@ -80,22 +84,21 @@ def stream_blocklist_counts(spark: SparkSession, root: str) -> DataFrame:
 STREAM_BLOCKLIST_COUNTS_SQL = f"SELECT * FROM ({DOCUMENT_WORD_COUNT_SQL}) WHERE word NOT IN ('a', 'b', 'c')"
 
 
-def stream_batch_word_counts(spark: SparkSession, root: str, files: int = 4) -> DataFrame:
+def stream_batch_word_counts(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:
     """Word counts within each micro-batch of newly arrived text files.
 
-    The document texts are first landed as ``files`` text files; the stream
-    then takes one new file per batch. Returns (batch_id, word, count).
+    The document texts are first landed as text files, which the stream takes
+    in about ``batches`` turns. Returns (batch_id, word, count).
     """
     folder = run_folder(spark, "stream_batch_word_counts")
-    landing = f"{folder}/landing"
-    (read_table(spark, root, "documents").filter(F.col("text").isNotNull()).select(F.col("text").alias("value"))
-     .repartition(files).write.text(landing))
+    texts = read_table(spark, root, "documents").filter(F.col("text").isNotNull()).select(F.col("text").alias("value"))
+    turn = land_files(texts, f"{folder}/landing", batches, fmt="text")
     out = f"{folder}/counts"
 
     def batch(df: DataFrame, batch_id: int) -> None:
         (st.running_word_counts(df, "value").write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}"))
 
-    lines = stream_files(spark, landing, "value string", fmt="text", files_per_batch=1)
+    lines = stream_files(spark, f"{folder}/landing", "value string", fmt="text", files_per_batch=turn)
     run_to_end(lines, f"{folder}/checkpoint", batch=batch)
     return spark.read.parquet(out).select(F.col("batch_id").cast("bigint"), "word", "count")
 
@@ -156,7 +159,7 @@ def stream_trip_zone_enrich(spark: SparkSession, root: str, sample: int = 10) ->
         F.col("LocationID").cast("int").alias("pickup_location_id"), F.col("Borough").alias("borough"),
         F.col("Zone").alias("zone"))
     joined = (_bronze_stream(spark, root).select("taxi_type", "pickup_ts", "pickup_location_id", "total_amount")
-              .join(F.broadcast(zones), "pickup_location_id"))
+              .join(bounded_broadcast(zones), "pickup_location_id"))
     out = f"{folder}/rows"
 
     def batch(df: DataFrame, batch_id: int) -> None:
@@ -196,12 +199,34 @@ SELECT count(*) FILTER (WHERE contains(value, 'yellow_tripdata')) AS matches, co
 """
 
 
+def user_sessions(spark: SparkSession, events: DataFrame, gap: str, folder: str) -> DataFrame:
+    """Sessions of streamed ``events`` (user_id, ts), with those that expired written after each batch.
+
+    A session has expired once some event came at or after its end. Each batch
+    writes the sessions that expired since the batch before; an event that
+    arrives late can still join or extend one of them in the final result.
+    """
+    found = st.sessions(events, "user_id", "ts", gap)
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        before = load_state(spark, f"{folder}/horizon", batch_id - 1) or {}
+        now = df.agg(F.max("last_event").cast("string")).first()[0]
+        save_state(spark, f"{folder}/horizon", batch_id, {"seen": now})
+        expired = df.filter(F.col("session_end") <= F.lit(now).cast("timestamp_ntz"))
+        if before.get("seen"):
+            expired = expired.filter(F.col("session_end") > F.lit(before["seen"]).cast("timestamp_ntz"))
+        expired.drop("last_event").write.mode("overwrite").parquet(f"{folder}/expired/batch_id={batch_id}")
+        df.drop("last_event").write.mode("overwrite").parquet(f"{folder}/result")
+
+    run_to_end(found, f"{folder}/checkpoint", mode="complete", batch=batch)
+    return spark.read.parquet(f"{folder}/result")
+
+
 def stream_user_sessions(spark: SparkSession, root: str, gap: str = "10 hours") -> DataFrame:
     """Per-user sessions over streamed events, closed after ``gap`` without events."""
     events = stream_table(spark, root, "events").filter(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
-    found = st.sessions(events.select("user_id", "ts"), "user_id", "ts", gap)
-    return _complete_result(spark, found, "stream_user_sessions").select(
-        "user_id", "session_start", "session_end", "duration_ms", "num_events")
+    found = user_sessions(spark, events.select("user_id", "ts"), gap, run_folder(spark, "stream_user_sessions"))
+    return found.select("user_id", "session_start", "session_end", "duration_ms", "num_events")
 
 
 STREAM_USER_SESSIONS_SQL = """
@@ -216,50 +241,62 @@ FROM g GROUP BY user_id, sid
 """
 
 
-def stream_fleet_ab_test(spark: SparkSession, root: str) -> DataFrame:
-    """Welch test of mean total amount, yellow against green, updated after every batch.
+AB_SCHEMA = ("n_yellow bigint, n_green bigint, mean_yellow double, mean_green double, var_yellow double, "
+             "var_green double, t_statistic double, df double, p_value double, significant boolean")
+
 
-    The stream keeps count, mean and variance per fleet; after each batch the
-    test is recomputed from those two rows and the stream stops once the
-    difference is significant (p < 0.05).
+def fleet_ab_test(spark: SparkSession, trips: DataFrame, folder: str, level: float = 0.05) -> DataFrame:
+    """(batch_id, Welch test of mean total amount so far) for every batch of streamed ``trips`` with both fleets.
+
+    The stream keeps count, mean and variance per fleet, so each row covers
+    everything read up to its batch, also after an earlier one was significant.
     """
-    folder = run_folder(spark, "stream_fleet_ab_test")
-    moments = st.fleet_moments(_bronze_stream(spark, root, files_per_batch=1), "total_amount")
-    result = f"{folder}/result"
-    schema = ("n_yellow bigint, n_green bigint, mean_yellow double, mean_green double, var_yellow double, "
-              "var_green double, t_statistic double, df double, p_value double, significant boolean")
-    state = {"significant": False}
+    moments = st.fleet_moments(trips, "total_amount")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        if state["significant"]:
-            return
         rows = {r.taxi_type: r for r in df.collect()}  # one row per fleet
         if "yellow" not in rows or "green" not in rows:
             return
         y, g = rows["yellow"], rows["green"]
-        t, dof, p = welch_test(y.n, y.mean, y["var"], g.n, g.mean, g["var"])
-        state["significant"] = p < 0.05
-        spark.createDataFrame([(y.n, g.n, y.mean, g.mean, y["var"], g["var"], t, dof, p, p < 0.05)], schema) \
-            .write.mode("overwrite").parquet(result)
+        t, dof, p = welch_test(spark, y.n, y.mean, y["var"] or 0.0, g.n, g.mean, g["var"] or 0.0)
+        found = (y.n, g.n, y.mean, g.mean, y["var"], g["var"], t, dof, p, None if p is None else p < level)
+        spark.createDataFrame([found], AB_SCHEMA).write.mode("overwrite").parquet(f"{folder}/tests/batch_id={batch_id}")
 
     run_to_end(moments, f"{folder}/checkpoint", mode="complete", batch=batch)
-    return spark.read.parquet(result)
+    return spark.read.schema(f"{AB_SCHEMA}, batch_id bigint").parquet(f"{folder}/tests")
+
+
+def stream_fleet_ab_test(spark: SparkSession, root: str) -> DataFrame:
+    """Welch test of mean total amount, yellow against green, over all streamed trips.
+
+    The test is updated after every batch; the first batch with a significant
+    difference (p < 0.05) is logged.
+    """
+    tests = fleet_ab_test(spark, _bronze_stream(spark, root, files_per_batch=1), run_folder(spark, "stream_fleet_ab_test"))
+    first = tests.filter("significant").agg(F.min("batch_id")).first()[0]
+    log.info("first batch with a significant difference: %s", first)
+    return tests.orderBy(F.desc("batch_id")).limit(1).drop("batch_id")
 
 
-def stream_trip_file_ingest(spark: SparkSession, root: str, files: int = 4) -> DataFrame:
-    """Trip files landing one by one, conformed and appended to a bronze table, exactly once.
+def stream_trip_file_ingest(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:
+    """Trip files landing one after another, conformed and appended to a bronze table, exactly once.
 
-    Each fleet's table is first landed as ``files`` files; each fleet's
-    stream reads one new file per batch with the delivered schema and casts
-    to the declared one, and the file sink's log keeps the appends
-    exactly-once across restarts from the checkpoint.
+    Each fleet's table is first landed as files that its stream takes in about
+    ``batches`` turns, with the delivered schema cast to the declared one. The
+    file sink's log keeps the appends exactly-once across restarts from the
+    checkpoint.
     """
     folder = run_folder(spark, "stream_trip_file_ingest")
     streams = {}
     for fleet in FLEETS:
-        raw = read_table(spark, root, fleet.file_stem())
-        raw.repartition(files).write.parquet(f"{folder}/landing/{fleet.name}")
-        streams[fleet.name] = stream_files(spark, f"{folder}/landing/{fleet.name}", raw.schema, files_per_batch=1)
+        raw, landing = read_table(spark, root, fleet.file_stem()), f"{folder}/landing/{fleet.name}"
+        turn = land_files(raw, landing, batches)
+        streams[fleet.name] = stream_files(spark, landing, raw.schema, files_per_batch=turn)
+    return ingest_trips(spark, streams, folder)
+
+
+def ingest_trips(spark: SparkSession, streams: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Appends the new rows of each fleet's stream to the bronze table in ``folder``, which is returned."""
     bronze = build_bronze(streams).select("taxi_type", "pickup_ts", "pickup_location_id", "trip_distance",
                                           "total_amount")
     run_to_end(bronze, f"{folder}/checkpoint", sink_path=f"{folder}/bronze")
@@ -309,62 +346,72 @@ def seeded_word_counts(spark: SparkSession, lines: DataFrame, initial: DataFrame
     return spark.read.parquet(result)
 
 
-def stream_kmeans_pickups(spark: SparkSession, root: str, k: int = 4, decay: float = 0.5) -> DataFrame:
-    """Pickup clusters (hour of day, trip distance) updated per batch, older batches forgotten by ``decay``.
+def pickup_centres(spark: SparkSession, trips: DataFrame, folder: str, k: int = 4, decay: float = 0.5) -> DataFrame:
+    """Centres of streamed ``trips`` by pickup hour and distance after every batch written to ``folder``.
 
-    Returns the centres after every batch: (batch_id, cluster, pickup_hour, trip_distance, weight).
+    Distances are compared by their inverse hyperbolic sine, close to a
+    logarithm, so that refunded and extreme distances take part without
+    ruling the centres. Each batch goes on from the stored state of the one
+    before, so a restart continues and a replayed batch counts once.
     """
-    import numpy as np
-
-    from meterline.streaming.online import kmeans_update, save_state
-
-    folder = run_folder(spark, "stream_kmeans_pickups")
-    feats = ["pickup_hour", "trip_distance"]
-    points = (_bronze_stream(spark, root, files_per_batch=1)
-              .select(F.hour("pickup_ts").cast("double").alias("pickup_hour"), "trip_distance")
-              .filter(F.col("trip_distance").between(0, 100)))
-    state = {"c": np.array([[float(h), 1.0 + i] for i, h in enumerate(np.linspace(3, 21, k))]), "w": np.zeros(k)}
+    feats = ["pickup_hour", "scaled_distance"]
+    points = trips.filter(F.col("trip_distance").isNotNull()).select(
+        F.hour("pickup_ts").cast("double").alias("pickup_hour"), F.asinh("trip_distance").alias("scaled_distance"))
+    start = {"c": [[3.0 + 18.0 * i / max(k - 1, 1), 1.0 + i / k] for i in range(k)], "w": [0.0] * k}
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        state["c"], state["w"] = kmeans_update(state["c"], state["w"], df, feats, decay)
-        save_state(spark, f"{folder}/centres", batch_id, {"c": state["c"].tolist(), "w": state["w"].tolist()})
+        state = load_state(spark, f"{folder}/centres", batch_id - 1) or start
+        c, w = kmeans_update(np.array(state["c"]), np.array(state["w"]), df, feats, decay)
+        save_state(spark, f"{folder}/centres", batch_id, {"c": c.tolist(), "w": w.tolist()})
 
     run_to_end(points, f"{folder}/checkpoint", batch=batch)
     saved = spark.read.parquet(f"{folder}/centres")
     parsed = saved.select("batch_id", F.from_json("state", "c array<array<double>>, w array<double>").alias("s"))
     return parsed.select("batch_id", F.posexplode(F.arrays_zip("s.c", "s.w")).alias("cluster", "z")).select(
         F.col("batch_id").cast("bigint"), F.col("cluster").cast("int"), F.col("z.c")[0].alias("pickup_hour"),
-        F.col("z.c")[1].alias("trip_distance"), F.col("z.w").alias("weight"))
+        F.sinh(F.col("z.c")[1]).alias("trip_distance"), F.col("z.w").alias("weight"))
 
 
-def stream_online_fare_regression(spark: SparkSession, root: str) -> DataFrame:
-    """Least-squares line of total amount on distance learned from the yellow stream batch by batch,
-    scoring the green stream with the model as it stands; (batch_id, n_seen, intercept, slope, rmse)."""
-    import numpy as np
+def stream_kmeans_pickups(spark: SparkSession, root: str) -> DataFrame:
+    """Pickup clusters (hour of day, trip distance) updated per batch, older batches forgotten by half.
+
+    Returns the centres after every batch: (batch_id, cluster, pickup_hour, trip_distance, weight).
+    """
+    return pickup_centres(spark, _bronze_stream(spark, root, files_per_batch=1), run_folder(spark, "stream_kmeans_pickups"))
+
 
-    from meterline.streaming.online import least_squares_solution, least_squares_update
+def fare_line(spark: SparkSession, trips: DataFrame, folder: str) -> DataFrame:
+    """Least-squares line of total amount on distance after every batch of streamed ``trips``.
 
-    folder = run_folder(spark, "stream_online_fare_regression")
-    trips = _bronze_stream(spark, root, files_per_batch=1).select("taxi_type", "trip_distance", "total_amount")
-    state = {"s": np.zeros(5)}
+    The line is learned from yellow trips and scored on the batch's green
+    ones. The sums behind it are stored per batch and taken up by the next.
+    """
     out = f"{folder}/scores"
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        state["s"] = least_squares_update(state["s"], df.filter(F.col("taxi_type") == "yellow"),
-                                          "trip_distance", "total_amount")
-        b0, b1 = least_squares_solution(state["s"])
+        state = load_state(spark, f"{folder}/sums", batch_id - 1) or {"s": [0.0] * 5}
+        sums = least_squares_update(np.array(state["s"]), df.filter(F.col("taxi_type") == "yellow"),
+                                    "trip_distance", "total_amount")
+        save_state(spark, f"{folder}/sums", batch_id, {"s": sums.tolist()})
+        b0, b1 = least_squares_solution(sums)
         scored = df.filter((F.col("taxi_type") == "green") & F.col("trip_distance").isNotNull()
                            & F.col("total_amount").isNotNull())
         err = scored.agg(F.sqrt(F.avg((F.lit(b0) + F.lit(b1) * F.col("trip_distance") - F.col("total_amount")) ** 2))
                          .alias("rmse")).first()["rmse"]
-        spark.createDataFrame([(batch_id, int(state["s"][0]), b0, b1, err)],
+        spark.createDataFrame([(batch_id, int(sums[0]), b0, b1, err)],
                               "batch_id long, n_seen long, intercept double, slope double, rmse double") \
             .write.mode("overwrite").parquet(f"{out}/part={batch_id}")
 
-    run_to_end(trips, f"{folder}/checkpoint", batch=batch)
+    run_to_end(trips.select("taxi_type", "trip_distance", "total_amount"), f"{folder}/checkpoint", batch=batch)
     return spark.read.parquet(out).drop("part")
 
 
+def stream_online_fare_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares line of total amount on distance learned from the yellow stream batch by batch,
+    scoring the green stream with the model as it stands; (batch_id, n_seen, intercept, slope, rmse)."""
+    return fare_line(spark, _bronze_stream(spark, root, files_per_batch=1), run_folder(spark, "stream_online_fare_regression"))
+
+
 def kafka_lines(spark: SparkSession, servers: str, topics: str) -> DataFrame:
     """Values of Kafka topics as text lines (needs the Kafka connector on the classpath)."""
     raw = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topics).load()

@@ -13,7 +13,7 @@ COMBINED_LOG_PATTERN = (
     r'"(([A-Z]+) (\S+) ([A-Z]+/[0-9.]+))" (\d{3}) (\d+|-) "([^"]*)" "([^"]*)"\z'
 )
 _GROUPS = 20
-_SEP = "\u0001"
+_SEP = '"\n'  # no group holds both a quote and a line break, and none that ends in a quote holds a break
 
 # English month abbreviations as they appear in log timestamps, January first.
 MONTH_ABBREVIATIONS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
@@ -27,7 +27,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     text), the raw ``value`` and a ``parsed`` flag.
 
     The pattern runs once per line, rewriting a matching line into its groups
-    joined by a control character, which a split then takes apart. The time is
+    joined by a separator that cannot occur in them, which a split then takes apart. The time is
     the bracketed local time minus its offset, so it is UTC regardless of the
     session time zone; a line whose date does not exist counts as unparsable.
     """

@@ -39,8 +39,21 @@ def insert_overwrite_partitions(df: DataFrame, table: str) -> None:
 
 
 def register_external(spark: SparkSession, table: str, path: str, fmt: str = "parquet") -> None:
-    """Register files at ``path`` as an external table; dropping it leaves the files."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING {fmt} LOCATION '{path}'")
+    """Register files at ``path`` as an external table, in place of one registered before; its files stay."""
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} is not an external table")
+        spark.sql(f"DROP TABLE {table}")
+    spark.catalog.createTable(table, path=path, source=fmt)
+
+
+def drop_other_partitions(table: str, column: str, kept: DataFrame) -> None:
+    """Take the partitions of an external ``table`` whose ``column`` value is not in ``kept`` out of the catalog."""
+    spark = kept.sparkSession
+    values = {f"{column}={r[0]}" for r in kept.select(column).distinct().collect()}  # one row per partition
+    for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
+        if row[0] not in values:
+            spark.sql(f"ALTER TABLE {table} DROP PARTITION ({row[0]})")
 
 
 def shared_view(df: DataFrame, name: str) -> DataFrame:

@@ -48,6 +48,14 @@ def least_squares_solution(state: np.ndarray) -> tuple[float, float]:
     return float((sy - slope * sx) / n) if n else 0.0, float(slope)
 
 
+def load_state(spark, path: str, batch_id: int) -> dict | None:
+    """What ``save_state`` stored for this batch; None for the time before the first one."""
+    if batch_id < 0:
+        return None
+    return json.loads(spark.read.parquet(f"{path}/batch_id={batch_id}").first()["state"])
+
+
 def save_state(spark, path: str, batch_id: int, payload: dict) -> None:
-    spark.createDataFrame([(batch_id, json.dumps(payload))], "batch_id long, state string") \
+    """Stores a batch's state under its id, replacing that of an earlier attempt."""
+    spark.createDataFrame([(json.dumps(payload),)], "state string") \
         .write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,17 @@ def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int
     return stream_files(spark, path, table.schema, files_per_batch=files_per_batch)
 
 
+def land_files(df: DataFrame, path: str, batches: int, fmt: str = "parquet", most_rows: int = 1_000_000) -> int:
+    """Writes ``df`` as files and returns how many of them a stream must take at once for about ``batches`` turns.
+
+    Each task writes its own rows, so the number of files grows with the data.
+    """
+    rows = min(most_rows, max(1, math.ceil(df.count() / batches)))
+    df.write.format(fmt).option("maxRecordsPerFile", rows).save(path)
+    files = len(df.sparkSession.read.format(fmt).load(path).inputFiles())
+    return max(1, math.ceil(files / batches))
+
+
 def run_to_end(df: DataFrame, checkpoint: str, mode: str = "append",
                batch: Callable[[DataFrame, int], None] | None = None, sink_path: str | None = None,
                fmt: str = "parquet") -> None:

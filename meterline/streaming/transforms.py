@@ -44,12 +44,17 @@ def window_clients(parsed: DataFrame, size: str, slide: str) -> DataFrame:
 
 
 def sessions(events: DataFrame, key: str, ts: str, gap: str) -> DataFrame:
-    """Per-key sessions closed after ``gap`` without events: start, end (last event + gap), length, events."""
-    sw = F.session_window(F.col(ts), gap)
-    agg = events.groupBy(key, sw.alias("s")).agg(F.count(F.lit(1)).alias("num_events"), F.max(ts).alias("_last"))
-    return agg.select(key, F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
-                      F.floor(micros_between(F.col("s.start"), F.col("_last")) / 1000).cast("bigint").alias("duration_ms"),
-                      "num_events")
+    """Per-key sessions in which each next event comes less than ``gap`` after the one before.
+
+    Returns start, end (last event + gap), length, number of events and the last event.
+    Session windows also join events that are exactly their gap apart, so theirs is a microsecond shorter.
+    """
+    sw = F.session_window(F.col(ts), f"{gap} -1 microseconds")
+    agg = events.groupBy(key, sw.alias("s")).agg(F.count(F.lit(1)).alias("num_events"), F.max(ts).alias("last_event"))
+    return agg.select(key, F.col("s.start").alias("session_start"),
+                      (F.col("last_event") + F.expr(f"INTERVAL '{gap}'")).alias("session_end"),
+                      F.floor(micros_between(F.col("s.start"), F.col("last_event")) / 1000).cast("bigint").alias("duration_ms"),
+                      "num_events", "last_event")
 
 
 def grep_count(lines: DataFrame, needle: str) -> DataFrame:

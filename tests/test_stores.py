@@ -20,3 +20,10 @@ def test_matches_sql(spark, small, odd, job, sql):
 def test_catalog_insert_is_idempotent(spark, small):
     first = sorted(map(tuple, stores.gold_catalog_tables(spark, small).collect()))
     assert sorted(map(tuple, stores.gold_catalog_tables(spark, small).collect())) == first
+
+
+def test_catalog_tables_follow_the_data_folder(spark, small, medium):
+    from meterline.sources.tables import read_table
+    for root in (small, medium):
+        assert_matches_sql(stores.gold_catalog_tables(spark, root), root, stores.GOLD_CATALOG_TABLES_SQL)
+        assert spark.table("gold.taxi_zones_external").inputFiles() == read_table(spark, root, "taxi_zones").inputFiles()
