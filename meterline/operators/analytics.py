@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.calendar import iso_weekday, seconds_between
-from meterline.functions.money import exact_mean, exact_sum
+from meterline.functions.money import cents_to_amount, exact_mean, sum_cents
 from meterline.operators.joins import bounded_broadcast
+from meterline.sources.storage import cut_lineage
 
 
 def _count() -> "F.Column":
@@ -58,8 +59,11 @@ def top_pickup_zones(bronze: DataFrame, k: int = 10) -> DataFrame:
 
 def monthly_revenue_rollup(bronze: DataFrame) -> DataFrame:
     """Trips and revenue by (year, month, fleet) with subtotals per month, per year and in total."""
-    return (bronze.rollup("pickup_year", "pickup_month", "taxi_type")
-            .agg(F.grouping_id().alias("gid"), _count(), exact_sum(F.col("total_amount")).alias("revenue"))
+    months = bronze.groupBy("pickup_year", "pickup_month", "taxi_type").agg(
+        _count(), sum_cents(F.col("total_amount")).alias("cents"))
+    return (months.rollup("pickup_year", "pickup_month", "taxi_type")
+            .agg(F.grouping_id().alias("gid"), F.sum("trips_count").alias("trips_count"),
+                 cents_to_amount(F.sum("cents")).alias("revenue"))
             .select("pickup_year", "pickup_month", "taxi_type",
                     (3 - F.bit_count("gid")).cast("int").alias("level"), "trips_count", "revenue"))
 
@@ -97,12 +101,12 @@ def zone_share_of_month(bronze: DataFrame) -> DataFrame:
 def cost_deviation_by_zone(bronze: DataFrame) -> DataFrame:
     """Each trip's total amount minus the mean of its pickup zone and month (fleets pooled).
 
-    Group means are a small aggregate joined back on a NULL-safe key; adaptive
-    execution broadcasts it when small and splits skewed zones otherwise.
+    Group means are a small aggregate, written once and broadcast after a size
+    check, so trips are not shuffled by zone.
     """
     keys = ["pickup_location_id", "pickup_year", "pickup_month"]
     means = bronze.groupBy(*keys).agg(exact_mean(F.col("total_amount")).alias("group_mean"))
-    m = means.alias("m")
+    m = bounded_broadcast(cut_lineage(means)).alias("m")
     b = bronze.alias("b")
     cond = [F.col(f"b.{k}").eqNullSafe(F.col(f"m.{k}")) for k in keys]
     return b.join(m, cond, "left").select(
@@ -148,3 +152,46 @@ def approx_distinct_routes(bronze: DataFrame, rsd: float = 0.01) -> DataFrame:
                    F.struct("pickup_location_id", "dropoff_location_id"))
     return bronze.groupBy("pickup_year", "pickup_month").agg(
         F.approx_count_distinct(route, rsd).alias("routes"))
+
+
+def peak_trips_under_way(bronze: DataFrame) -> DataFrame:
+    """(taxi_type, day, peak_trips, peak_ts): most trips under way at one moment of each day, and when first.
+
+    A trip is under way from its pickup up to, but not at, its dropoff; trips
+    without a later dropoff are skipped. Pickups and dropoffs are first added
+    up per moment. The running number then restarts in every hour from the
+    total of the hours before, so no window holds more than an hour of a
+    fleet, or one row per hour.
+    """
+    trips = bronze.filter(F.col("dropoff_ts") > F.col("pickup_ts"))
+    ends = F.array(F.struct(F.col("pickup_ts").alias("at"), F.lit(1).alias("change")),
+                   F.struct(F.col("dropoff_ts").alias("at"), F.lit(-1).alias("change")))
+    changes = cut_lineage(trips.select("taxi_type", F.inline(ends)).groupBy("taxi_type", "at")
+                          .agg(F.sum("change").alias("change")))
+    days = changes.groupBy("taxi_type").agg(F.min(F.to_date("at")).alias("first"), F.max(F.to_date("at")).alias("last"))
+    midnights = days.select("taxi_type", F.explode(F.sequence("first", "last").cast("array<timestamp_ntz>")).alias("at"),
+                            F.lit(0).cast("bigint").alias("change"))
+    moments = (changes.unionByName(midnights).groupBy("taxi_type", "at").agg(F.sum("change").alias("change"))
+               .withColumns({"day": F.to_date("at"), "hour": F.hour("at")}))
+    hour = ["taxi_type", "day", "hour"]
+    earlier = Window.partitionBy("taxi_type").orderBy("day", "hour").rowsBetween(Window.unboundedPreceding, -1)
+    before = moments.groupBy(*hour).agg(F.sum("change").alias("change")).select(
+        *hour, F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("before"))
+    running = F.col("before") + F.sum("change").over(Window.partitionBy(*hour).orderBy("at"))
+    return (moments.join(before, hour).withColumn("under_way", running).groupBy("taxi_type", "day")
+            .agg(F.max("under_way").alias("peak_trips"), F.min_by("at", F.struct(-F.col("under_way"), "at")).alias("peak_ts"))
+            .filter("peak_trips > 0"))
+
+
+def trip_length_classes(bronze: DataFrame) -> DataFrame:
+    """Trips, distance range and mean cost per fleet of the short, medium and long third of all trips.
+
+    The boundaries are exact; their memory follows the number of distinct distances.
+    """
+    trips = bronze.filter(F.col("trip_distance").isNotNull())
+    third = "percentile_disc({k} / 3D) WITHIN GROUP (ORDER BY trip_distance)"
+    low, high = trips.agg(*[F.expr(third.format(k=k)) for k in (1, 2)]).first()
+    length = F.when(F.col("trip_distance") < low, "short").when(F.col("trip_distance") < high, "medium").otherwise("long")
+    return trips.groupBy("taxi_type", length.alias("length_class")).agg(
+        _count(), F.min("trip_distance").alias("min_distance"), F.max("trip_distance").alias("max_distance"),
+        exact_mean(F.col("total_amount")).alias("avg_total"))

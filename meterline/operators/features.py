@@ -104,3 +104,33 @@ def polynomial_features(bronze: DataFrame) -> DataFrame:
             .select("taxi_type", "pickup_ts",
                     F.array(F.col("x"), F.col("x") * F.col("x"), F.col("y"), F.col("x") * F.col("y"),
                             F.col("y") * F.col("y")).alias("expanded")))
+
+
+def one_hot(df: DataFrame, numbers: list[str], categories: list[str]) -> tuple[DataFrame, DataFrame]:
+    """(rows, positions): ``df`` with a ``features`` list of ``numbers`` and one 0/1 entry per category value.
+
+    The values of each category come by frequency, ties ascending, without the
+    last one, which is all zeros. ``positions`` names the column and value of
+    each place in the list. The distinct values shape every row, so they are
+    few by nature and are listed on the driver. Rows must have no NULL in
+    these columns.
+    """
+    listed, names = [], [(c, None) for c in numbers]
+    for column, values in _values_by_frequency(df, categories).items():
+        listed += [F.when(F.col(column) == v, 1.0).otherwise(0.0) for v in values[:-1]]
+        names += [(column, str(v)) for v in values[:-1]]
+    rows = df.withColumn("features", F.array(*[F.col(c).cast("double") for c in numbers], *listed))
+    positions = [(i, column, value) for i, (column, value) in enumerate(names)]
+    return rows, df.sparkSession.createDataFrame(positions, "position int, column_name string, value string")
+
+
+def _values_by_frequency(df: DataFrame, columns: list[str]) -> dict[str, list]:
+    """The distinct values of each column, most frequent first, counted in one scan of ``df``."""
+    groups = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("n")).collect()  # one row per combination of categories
+    found = {}
+    for column in columns:
+        counts: dict = {}
+        for row in groups:
+            counts[row[column]] = counts.get(row[column], 0) + row["n"]
+        found[column] = sorted(counts, key=lambda v: (-counts[v], v))
+    return found

@@ -13,13 +13,15 @@ _PART_BITS = 33  # monotonically_increasing_id keeps the partition id above bit
 def sorted_with_position(df: DataFrame, column: str, position: str = "position") -> DataFrame:
     """Rows of ``df`` in ascending ``column`` order with positions 1..n.
 
-    A range-partitioned sort spreads the rows over many tasks. The sorted
+    A range-partitioned sort spreads the rows over many tasks; a random second
+    key lets it part the rows of one common value, too. The sorted
     rows are checkpointed once, each partition's row count gives its starting
     offset (a table with one row per partition, so its broadcast is bounded by
     the partition count), and a row's position is its partition's offset plus
     its index inside the partition. No step puts all rows in one task.
     """
-    ordered = df.orderBy(F.col(column).asc()).withColumn("_rid", F.monotonically_increasing_id())
+    ordered = (df.withColumn("_tie", F.rand(0)).orderBy(F.col(column).asc(), "_tie").drop("_tie")
+               .withColumn("_rid", F.monotonically_increasing_id()))
     ordered = cut_lineage(ordered.withColumn("_part", F.shiftright("_rid", _PART_BITS)))
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.money import exact_mean, exact_sum
+from meterline.operators.joins import bounded_broadcast
 from meterline.sources.storage import cut_lineage
 
 
@@ -41,10 +42,8 @@ def chi_square_independence(df: DataFrame, features: list[str], label: str) -> D
 
 def measure_summary(df: DataFrame, group: str, measures: list[str]) -> DataFrame:
     """Per group and measure over non-NULL values: n, mean, variance (n-1), min, max, num_nonzero, l1."""
-    parts = [df.select(F.col(group), F.lit(m).alias("measure"), F.col(m).alias("v")) for m in measures]
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
+    values = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("v")) for m in measures])
+    long = df.select(group, F.inline(values))
     return (long.filter(F.col("v").isNotNull()).groupBy(group, "measure").agg(
         F.count("v").alias("n"), exact_mean(F.col("v")).alias("mean"),
         F.when(F.count("v") >= 2, F.var_samp("v")).alias("variance"), F.min("v").alias("min"),
@@ -67,7 +66,7 @@ def average_ranks(df: DataFrame, column: str, rank_column: str) -> DataFrame:
     ranked = (ordered.withColumn("_before", F.coalesce(F.sum("_c").over(inner), F.lit(0)))
               .join(F.broadcast(offsets), "_part")
               .select(column, (F.col("_offset") + F.col("_before") + (F.col("_c") + 1) / 2.0).alias(rank_column)))
-    return df.join(ranked, column)
+    return df.join(bounded_broadcast(cut_lineage(ranked)), column)
 
 
 def pairwise_correlation(df: DataFrame, columns: list[str]) -> DataFrame:

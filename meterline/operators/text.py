@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.text import bigrams, space_split_words, whitespace_tokens
+from meterline.operators.joins import bounded_broadcast
+from meterline.sources.storage import cut_lineage
 
 
 def word_count(lines: DataFrame, text_column: str = "text") -> DataFrame:
@@ -43,3 +45,30 @@ def word_sets(df: DataFrame, id_column: str) -> DataFrame:
     """(id, words): distinct lower-cased white-space tokens; empty sets dropped."""
     words = F.array_distinct(whitespace_tokens(F.col("text")))
     return df.select(F.col(id_column).alias("id"), words.alias("words")).filter(F.size("words") > 0)
+
+
+# Common English, German, French and Spanish words that say little about a text.
+STOP_WORDS = """
+a an and are as at be by for from in is it of on that the this to was with
+das den der des die ein mit und von zu
+avec dans de du en et la le les pas pour que qui un une
+del el las los por se y
+""".split()
+
+
+def keywords(docs: DataFrame, k: int = 10, stop_words: list[str] = STOP_WORDS) -> DataFrame:
+    """(doc_id, rank, word, tf, weight): the ``k`` words of each document with the highest TF-IDF weight.
+
+    Words are runs of letters, marks and digits in the lower-cased text,
+    without ``stop_words``. Ties go by word. Counts per document cross the
+    shuffle, not single words.
+    """
+    n_docs = docs.count()
+    found = F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{M}\p{Nd}]+)"), 1)
+    words = docs.select("doc_id", F.explode(found).alias("word")).filter(~F.col("word").isin(stop_words))
+    tf = cut_lineage(words.groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("tf")))
+    df = cut_lineage(tf.groupBy("word").agg(F.count(F.lit(1)).alias("df")))
+    idf = F.log(F.lit(float(n_docs + 1)) / (F.col("df") + 1))
+    weighted = tf.join(bounded_broadcast(df), "word").withColumn("weight", F.col("tf") * idf)
+    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("weight"), "word"))
+    return weighted.withColumn("rank", rank).filter(F.col("rank") <= k).select("doc_id", "rank", "word", "tf", "weight")

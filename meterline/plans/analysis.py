@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from meterline.operators import features, sampling, statistics
 from meterline.plans.trips import BRONZE_SQL, EXACT_MEAN_SQL, EXACT_SUM_SQL, load_bronze
+from meterline.sources.storage import run_folder
 from meterline.sources.tables import read_table
 
 EMBEDDING_DIM = 64
@@ -219,3 +220,32 @@ WHERE NOT EXISTS (SELECT 1 FROM h WHERE h.taxi_type IS NOT DISTINCT FROM b.taxi_
   AND h.pickup_ts IS NOT DISTINCT FROM b.pickup_ts AND h.pickup_location_id IS NOT DISTINCT FROM b.pickup_location_id
   AND h.total_amount IS NOT DISTINCT FROM b.total_amount)
 """
+
+
+def one_hot_trip_features(spark: SparkSession, root: str) -> DataFrame:
+    """Design matrix for cost models: distance plus one-hot coded fleet, vendor and rate code.
+
+    What each place of the feature list stands for is written beside it.
+    """
+    categories = ["taxi_type", "vendor_id", "rate_code_id"]
+    bronze = load_bronze(spark, root).dropna(subset=["total_amount", "trip_distance", *categories])
+    rows, positions = features.one_hot(bronze, ["trip_distance"], categories)
+    positions.write.parquet(run_folder(spark, "one_hot_positions"))
+    return rows.select("taxi_type", "pickup_ts", "vendor_id", "rate_code_id", F.col("total_amount").alias("label"), "features")
+
+
+def _listed_sql(column: str) -> str:
+    return (f"(SELECT coalesce(list(v ORDER BY n DESC, v), [])[:-2] FROM (SELECT {column} AS v, count(*) AS n "
+            f"FROM b GROUP BY 1))")
+
+
+ONE_HOT_TRIP_FEATURES_SQL = f"""
+WITH b AS MATERIALIZED (SELECT * FROM ({BRONZE_SQL}) WHERE total_amount IS NOT NULL AND trip_distance IS NOT NULL
+                        AND vendor_id IS NOT NULL AND rate_code_id IS NOT NULL),
+l AS (SELECT {_listed_sql("taxi_type")} AS t, {_listed_sql("vendor_id")} AS v, {_listed_sql("rate_code_id")} AS r)
+SELECT taxi_type, pickup_ts, vendor_id, rate_code_id, total_amount AS label,
+       [trip_distance] || list_transform(t, lambda x: CAST(x = taxi_type AS DOUBLE))
+         || list_transform(v, lambda x: CAST(x = vendor_id AS DOUBLE))
+         || list_transform(r, lambda x: CAST(x = rate_code_id AS DOUBLE)) AS features
+FROM b, l
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline.operators.weblog import access_log_stats as stats
+from meterline.operators.weblog import deliveries
 from meterline.sources.access_log import COMBINED_LOG_PATTERN, parse_lines, parsed_rows, quarantine
 from meterline.sources.storage import run_folder
 from meterline.sources.tables import read_table
@@ -56,3 +57,24 @@ k AS (
 )
 SELECT ip, "user", query, count(*) AS requests, CAST(sum(b) AS BIGINT) AS bytes FROM k GROUP BY 1, 2, 3
 """
+
+
+def trip_file_delivery_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per monthly trip file: how often, to how many clients and how completely it was served, and its landed size."""
+    return deliveries(parsed_rows(read_table(spark, root, "access_lines")), read_table(spark, root, "landing_files"))
+
+
+TRIP_FILE_DELIVERY_REPORT_SQL = f"""
+WITH p AS (SELECT ip, status, bytes, regexp_extract(split_part(target, '?', 1),
+             '^/trip-data/([a-z]+)_tripdata_([0-9]{{4}}-(?:0[1-9]|1[0-2]))\\.parquet$', ['fleet', 'month']) AS f
+           FROM ({PARSED_ACCESS_LINES_SQL}) WHERE ts IS NOT NULL),
+r AS (SELECT f.fleet AS fleet, f.month AS month, count(*) AS requests, count(*) FILTER (WHERE status <> '200') AS failures,
+             count(DISTINCT ip) AS clients, sum(CASE WHEN bytes <> '-' THEN CAST(bytes AS BIGINT) ELSE 0 END) AS bytes_sent
+      FROM p WHERE f.fleet <> '' GROUP BY 1, 2),
+g AS (SELECT length, regexp_extract(path, '(?:^|/)([a-z]+)_tripdata_([0-9]{{4}}-(?:0[1-9]|1[0-2]))-01\\.parquet$',
+                                    ['fleet', 'month']) AS f FROM landing_files),
+l AS (SELECT f.fleet AS fleet, f.month AS month, max(length) AS landed_bytes FROM g WHERE f.fleet <> '' GROUP BY 1, 2)
+SELECT fleet, month, coalesce(requests, 0) AS requests, coalesce(failures, 0) AS failures, coalesce(clients, 0) AS clients,
+       CAST(coalesce(bytes_sent, 0) AS BIGINT) AS bytes_sent, landed_bytes
+FROM r FULL JOIN l USING (fleet, month)
+"""

@@ -3,12 +3,14 @@ embeddings, recommendations, frequent patterns and similarity joins."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.operators import models, similarity
+from meterline.operators.joins import bounded_broadcast
 from meterline.operators.text import word_sets
 from meterline.plans.trips import BRONZE_SQL, load_bronze
+from meterline.sources.storage import cut_lineage, run_folder
 from meterline.sources.tables import read_table
 
 
@@ -91,8 +93,7 @@ def cluster_pickups(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
 
 def document_topics(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Per document its mixture over k learned topics and the dominant topic."""
-    mix, _ = models.topic_mixtures(read_table(spark, root, "documents"), k)
-    return mix
+    return models.topic_mixtures(read_table(spark, root, "documents"), k)
 
 
 def word_embeddings(spark: SparkSession, root: str) -> DataFrame:
@@ -115,8 +116,22 @@ def frequent_part_sets(spark: SparkSession, root: str, min_baskets: int = 3) ->
     """Sets of parts bought together in at least three orders, with their support count."""
     baskets = (read_table(spark, root, "lineitem").filter(F.col("l_partkey").isNotNull())
                .groupBy("l_orderkey").agg(F.collect_set("l_partkey").alias("items")))
-    n = read_table(spark, root, "lineitem").select("l_orderkey").distinct().count()
-    return models.frequent_itemsets(baskets, min_baskets, n)
+    return models.frequent_itemsets(baskets, min_baskets, baskets.count())
+
+
+def brand_association_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Rules of the form 'orders with these brands also hold that brand', from 1% support and 15% confidence.
+
+    The brands that the rules suggest for each order are written beside them.
+    """
+    parts = read_table(spark, root, "part").filter(F.col("p_brand").isNotNull()).select(
+        F.col("p_partkey").alias("l_partkey"), "p_brand")
+    baskets = cut_lineage(read_table(spark, root, "lineitem").select("l_orderkey", "l_partkey")
+                          .join(bounded_broadcast(parts), "l_partkey")
+                          .groupBy("l_orderkey").agg(F.collect_set("p_brand").alias("items")))
+    rules, suggestions = models.association_rules(baskets, "0.01", 0.15)
+    suggestions.select("l_orderkey", "suggested").write.parquet(run_folder(spark, "brand_suggestions"))
+    return rules
 
 
 def frequent_event_sequences(spark: SparkSession, root: str) -> DataFrame:

@@ -322,3 +322,37 @@ SELECT VendorID, NULL, NULL, lpep_pickup_datetime, lpep_dropoff_datetime, passen
        tip_amount, tolls_amount, improvement_surcharge, total_amount, congestion_surcharge, NULL, ehail_fee, trip_type
 FROM green_trips
 """
+
+
+def peak_trips_under_way(spark: SparkSession, root: str) -> DataFrame:
+    """Largest number of trips under way at the same moment, per day and fleet."""
+    return analytics.peak_trips_under_way(load_bronze(spark, root))
+
+
+PEAK_TRIPS_UNDER_WAY_SQL = f"""
+WITH t AS (SELECT taxi_type, pickup_ts, dropoff_ts FROM ({BRONZE_SQL}) WHERE dropoff_ts > pickup_ts),
+d AS (SELECT taxi_type, unnest(generate_series(min(pickup_ts)::DATE::TIMESTAMP, max(dropoff_ts)::DATE::TIMESTAMP,
+                                               INTERVAL 1 DAY)) AS moment, 0 AS c FROM t GROUP BY 1),
+c AS (SELECT taxi_type, moment, sum(c) AS c FROM (SELECT * FROM d UNION ALL SELECT taxi_type, pickup_ts, 1 FROM t
+      UNION ALL SELECT taxi_type, dropoff_ts, -1 FROM t) GROUP BY 1, 2),
+r AS (SELECT taxi_type, moment, sum(c) OVER (PARTITION BY taxi_type ORDER BY moment) AS n FROM c),
+k AS (SELECT *, row_number() OVER (PARTITION BY taxi_type, moment::DATE ORDER BY n DESC, moment) AS k FROM r)
+SELECT taxi_type, moment::DATE AS day, CAST(n AS BIGINT) AS peak_trips, moment AS peak_ts FROM k WHERE k = 1 AND n > 0
+"""
+
+
+def trip_length_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Short, medium and long trips, equal thirds by distance, with their cost per fleet."""
+    return analytics.trip_length_classes(load_bronze(spark, root))
+
+
+TRIP_LENGTH_CLASSES_SQL = f"""
+WITH b AS (SELECT * FROM ({BRONZE_SQL}) WHERE trip_distance IS NOT NULL),
+c AS (SELECT trip_distance AS d, sum(count(*)) OVER (ORDER BY trip_distance) AS upto, sum(count(*)) OVER () AS n
+      FROM b GROUP BY 1),
+e AS (SELECT min(d) FILTER (WHERE 3 * upto >= n) AS low, min(d) FILTER (WHERE 3 * upto >= 2 * n) AS high FROM c)
+SELECT taxi_type, CASE WHEN trip_distance < low THEN 'short' WHEN trip_distance < high THEN 'medium' ELSE 'long' END
+         AS length_class, count(*) AS trips_count, min(trip_distance) AS min_distance, max(trip_distance) AS max_distance,
+       {EXACT_MEAN_SQL.format(c='total_amount')} AS avg_total
+FROM b, e GROUP BY 1, 2
+"""

@@ -4,19 +4,23 @@ data with a checkpoint in the shared folder, and returns the final result table.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.distributions import welch_test
+from meterline.operators import gold
 from meterline.operators.bronze import build_bronze
 from meterline.operators.joins import bounded_broadcast
+from meterline.plans.gold import AVG_COST_BY_PICKUP_LOCATION_SQL, MONTHLY_LONGEST_TRIP_SQL, TRIPS_PER_MONTH_SQL
 from meterline.plans.logs import PARSED_ACCESS_LINES_SQL
 from meterline.plans.text import DOCUMENT_WORD_COUNT_SQL
 from meterline.plans.trips import BRONZE_SQL
 from meterline.sources.access_log import parsed_rows
-from meterline.sources.storage import run_folder
+from meterline.sources.files import overwrite_partitions
+from meterline.sources.storage import cut_lineage, run_folder
 from meterline.sources.tables import read_table
 from meterline.sources.trips import FLEETS
 from meterline.streaming import transforms as st
@@ -311,8 +315,8 @@ SELECT taxi_type, pickup_ts, pickup_location_id, trip_distance, total_amount FRO
 def _windows_sql(size_hours: int, slide_hours: int, select: str, group: str) -> str:
     n = -(-size_hours // slide_hours)
     return f"""
-WITH p AS (SELECT ip, status, ts FROM ({PARSED_ACCESS_LINES_SQL}) WHERE ts IS NOT NULL),
-w AS (SELECT ip, status, ts, time_bucket(INTERVAL {slide_hours} HOUR, ts) - k * INTERVAL {slide_hours} HOUR AS window_start
+WITH p AS (SELECT ip, status, target, ts FROM ({PARSED_ACCESS_LINES_SQL}) WHERE ts IS NOT NULL),
+w AS (SELECT ip, status, target, ts, time_bucket(INTERVAL {slide_hours} HOUR, ts) - k * INTERVAL {slide_hours} HOUR AS window_start
       FROM p, range({n}) r(k))
 SELECT window_start, window_start + INTERVAL {size_hours} HOUR AS window_end, {select}
 FROM w WHERE window_start + INTERVAL {size_hours} HOUR > ts GROUP BY {group}
@@ -442,3 +446,99 @@ def kafka_trip_lines(spark: SparkSession, root: str) -> DataFrame:
     counts = parsed.select(files.alias("trip_file")).filter(F.col("trip_file") != "").groupBy("trip_file").agg(
         F.count(F.lit(1)).alias("requests"))
     return _complete_result(spark, counts, "kafka_trip_counts")
+
+
+def stream_page_view_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per page over 10-hour windows sliding by 2 hours, whatever their method or status.
+
+    Each batch writes the views of its own lines under its batch id; the
+    result adds them up. So there is no state to keep and no line is late.
+    """
+    folder = run_folder(spark, "stream_page_view_counts")
+    keys = ["window_start", "window_end", "target"]
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        views = st.window_counts(df, "ts", "10 hours", "2 hours", ["target"]).withColumnRenamed("trips_count", "views")
+        views.write.mode("overwrite").parquet(f"{folder}/views/batch_id={batch_id}")
+
+    run_to_end(_parsed_log_stream(spark, root).select("ts", "target"), f"{folder}/checkpoint", batch=batch)
+    return spark.read.parquet(f"{folder}/views").groupBy(*keys).agg(F.sum("views").alias("views"))
+
+
+STREAM_PAGE_VIEW_COUNTS_SQL = _windows_sql(10, 2, "target, count(*) AS views", "1, 2, 3")
+
+
+def stream_sentiment_top(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """(batch_id, word, count, score, weight): per batch of documents the ``k`` words with the highest count times score.
+
+    Words are compared with the lexicon without regard to case.
+    """
+    folder = run_folder(spark, "stream_sentiment_top")
+    lexicon = bounded_broadcast(read_table(spark, root, "word_scores").groupBy(F.lower("word").alias("word"))
+                                .agg(F.max("score").alias("score")))
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        words = df.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{M}]+)"), 1)).alias("word"))
+        weighed = (words.groupBy("word").agg(F.count(F.lit(1)).alias("count")).join(lexicon, "word")
+                   .withColumn("weight", F.col("count") * F.col("score")))
+        (weighed.orderBy(F.desc("weight"), "word").limit(k)
+         .write.mode("overwrite").parquet(f"{folder}/top/batch_id={batch_id}"))
+
+    run_to_end(stream_table(spark, root, "documents", files_per_batch=1).select("text"), f"{folder}/checkpoint", batch=batch)
+    return spark.read.parquet(f"{folder}/top").select(F.col("batch_id").cast("bigint"), "word", "count", "score", "weight")
+
+
+GOLD_TABLES = {
+    "trips_per_month": (gold.trips_per_month_from_rollup, "trips_count"),
+    "monthly_longest_trip": (gold.monthly_longest_trip_from_rollup, "longest_trip"),
+    "avg_cost_by_pickup_location": (gold.avg_cost_from_rollup, "avg_trip_cost"),
+}
+
+
+def keep_gold(spark: SparkSession, trips: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """Keeps the three gold tables in ``folder`` current with streamed bronze ``trips``, and returns them.
+
+    Each batch stores its partial sums per month under its batch id, which a
+    repeated attempt replaces. Then it rewrites the gold rows of the months
+    that it touched from all partial sums of these months, and no others.
+    """
+    month = ["pickup_year", "pickup_month"]
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        own = f"{folder}/parts/batch_id={batch_id}"
+        gold.shared_rollup(df, keep_cents=True).write.mode("overwrite").parquet(own)
+        touched = F.broadcast(spark.read.parquet(own).select(*month).distinct())  # one row per month
+        parts = spark.read.parquet(f"{folder}/parts").filter(F.col("batch_id") <= batch_id)
+        sums = cut_lineage(parts.join(touched, month, "left_semi"))
+        for name, (derive, _) in GOLD_TABLES.items():
+            overwrite_partitions(derive(sums), f"{folder}/gold/{name}", month)
+
+    run_to_end(trips, f"{folder}/checkpoint", batch=batch)
+    return {name: spark.read.parquet(f"{folder}/gold/{name}") for name in GOLD_TABLES}
+
+
+def stream_gold_upkeep(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of the three gold tables, kept current while trips arrive as a stream."""
+    trips = _bronze_stream(spark, root, files_per_batch=1)
+    return stored_gold(keep_gold(spark, trips, run_folder(spark, "stream_gold_upkeep")))
+
+
+def stored_gold(tables: dict[str, DataFrame]) -> DataFrame:
+    """(gold_table, pickup_year, pickup_month, taxi_type, pickup_location_id, value) of all gold rows."""
+    def column(df: DataFrame, name: str, kind: str) -> F.Column:
+        return (F.col(name) if name in df.columns else F.lit(None)).cast(kind).alias(name)
+
+    rows = [df.select(F.lit(name).alias("gold_table"), column(df, "pickup_year", "int"), column(df, "pickup_month", "int"),
+                      column(df, "taxi_type", "string"), column(df, "pickup_location_id", "int"),
+                      F.col(GOLD_TABLES[name][1]).cast("double").alias("value")) for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, rows)
+
+
+STREAM_GOLD_UPKEEP_SQL = f"""
+SELECT 'trips_per_month' AS gold_table, pickup_year, pickup_month, taxi_type, CAST(NULL AS INTEGER) AS pickup_location_id,
+       CAST(trips_count AS DOUBLE) AS value FROM ({TRIPS_PER_MONTH_SQL})
+UNION ALL SELECT 'monthly_longest_trip', pickup_year, pickup_month, taxi_type, NULL, longest_trip
+FROM ({MONTHLY_LONGEST_TRIP_SQL})
+UNION ALL SELECT 'avg_cost_by_pickup_location', pickup_year, pickup_month, NULL, pickup_location_id, avg_trip_cost
+FROM ({AVG_COST_BY_PICKUP_LOCATION_SQL})
+"""

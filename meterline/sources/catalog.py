@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+PARTS_PER_BUCKET = 4
 
 
 def ensure_database(spark: SparkSession, name: str) -> None:
@@ -15,9 +18,13 @@ def save_bucketed(df: DataFrame, table: str, buckets: int, key: str, sort_by: st
 
     Later joins and aggregations on ``key`` against a table bucketed the same
     way read co-located buckets instead of shuffling. With ``path`` the table
-    is external, stored at that location.
+    is external, stored at that location. Rows are brought together by bucket
+    first, each bucket in a few parts, so that no task writes to all buckets
+    and no busy key fills one task.
     """
-    writer = df.write.mode("overwrite").format("parquet").bucketBy(buckets, key)
+    bucket = F.pmod(F.hash(key), F.lit(buckets))
+    part = F.pmod(F.xxhash64(*df.columns), F.lit(PARTS_PER_BUCKET))
+    writer = df.repartition(bucket, part).write.mode("overwrite").format("parquet").bucketBy(buckets, key)
     if sort_by:
         writer = writer.sortBy(sort_by)
     if path:
