@@ -27,8 +27,10 @@ SEED = 31
 
 
 def _with_words(df: DataFrame, text: str) -> DataFrame:
-    words = F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"\s+")
-    return df.withColumn("_words", F.filter(words, lambda w: w != ""))
+    plain = F.lower(F.coalesce(F.col(text), F.lit("")))
+    for blank in "\t\n\x0b\f\r":  # splitting at one plain character needs no pattern matching
+        plain = F.replace(plain, F.lit(blank), F.lit(" "))
+    return df.withColumn("_words", F.array_remove(F.split(plain, " "), ""))
 
 
 def train_domains(labelled: DataFrame, domains: list[str], text: str = "text") -> PipelineModel:
