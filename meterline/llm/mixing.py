@@ -10,10 +10,8 @@ expression. All of it runs as DataFrame operations.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizerModel, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +22,7 @@ MOST_LABELLED = 10_000
 STEPS = 40
 CLOSE = 1e-3
 SEED = 31
+NEVER = -1e6  # the intercept of a domain that no text belongs to
 
 
 def _with_words(df: DataFrame, text: str) -> DataFrame:
@@ -33,27 +32,45 @@ def _with_words(df: DataFrame, text: str) -> DataFrame:
     return df.withColumn("_words", F.array_remove(F.split(plain, " "), ""))
 
 
-def train_domains(labelled: DataFrame, domains: list[str], text: str = "text") -> PipelineModel:
-    """A classifier of word counts trained on at most ``MOST_LABELLED`` rows of ``labelled`` (doc_id, text, domain).
+def _buckets() -> F.Column:
+    return F.transform("_words", lambda word: F.pmod(F.hash(word), F.lit(FEATURES)))
 
-    Rows of domains that are not listed are left out.
+
+def train_domains(labelled: DataFrame, domains: list[str], text: str = "text") -> list[tuple[float, list[float]]]:
+    """A linear classifier of word shares: per domain its intercept and the weight of each bucket of words.
+
+    It learns from at most ``MOST_LABELLED`` rows of ``labelled`` (doc_id, text,
+    domain). Rows of domains that are not listed are left out; a listed domain
+    without rows is never predicted.
     """
     index = F.array_position(F.array(*[F.lit(d) for d in domains]), F.col("domain")) - 1
     known = labelled.filter(F.col("domain").isin(domains)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_LABELLED)
-    rows = cut_lineage(_with_words(known, text).select("_words", index.cast("double").alias("_domain")))
-    return Pipeline(stages=[
-        HashingTF(inputCol="_words", outputCol="_counts", numFeatures=FEATURES),
-        Normalizer(inputCol="_counts", outputCol="_shares", p=1.0),
-        LogisticRegression(featuresCol="_shares", labelCol="_domain", family="multinomial", maxIter=25, regParam=1e-3,
-                           probabilityCol="_posterior", rawPredictionCol="_raw", predictionCol="_best"),
-    ]).fit(rows)
-
-
-def add_memberships(df: DataFrame, model: PipelineModel, text: str = "text") -> DataFrame:
+    rows = cut_lineage(_with_words(known, text).select(
+        _buckets().cast("array<string>").alias("_buckets"), index.cast("double").alias("_domain")))
+    count = CountVectorizerModel.from_vocabulary([str(b) for b in range(FEATURES)], "_buckets", "_counts")
+    shares = Normalizer(inputCol="_counts", outputCol="_shares", p=1.0).transform(count.transform(rows))
+    model = LogisticRegression(featuresCol="_shares", labelCol="_domain", family="multinomial", maxIter=25,
+                               regParam=1e-3).fit(shares)
+    learned = list(zip(model.interceptVector.toArray().tolist(), model.coefficientMatrix.toArray().tolist()))
+    found = {int(r["_domain"]) for r in rows.select("_domain").distinct().collect()}
+    return [learned[k] if k in found else (NEVER, [0.0] * FEATURES) for k in range(len(domains))]
+
+
+def add_memberships(df: DataFrame, model: list[tuple[float, list[float]]], text: str = "text") -> DataFrame:
     """``df`` with ``n_tokens`` (its words) and ``membership``, the posteriors in the order of the domains."""
-    scored = model.transform(_with_words(df.drop("n_tokens", "membership"), text))
-    return (scored.withColumns({"n_tokens": F.size("_words").cast("long"), "membership": vector_to_array("_posterior")})
-            .drop("_words", "_counts", "_shares", "_posterior", "_raw", "_best"))
+    def score(intercept: float, weights: list[float]) -> F.Column:
+        table = F.array(*[F.lit(w) for w in weights])
+        total = F.aggregate("_buckets", F.lit(0.0), lambda so_far, bucket: so_far + F.get(table, bucket))
+        return F.lit(intercept) + total / F.greatest(F.size("_buckets"), F.lit(1))
+
+    words = _with_words(df.drop("n_tokens", "membership"), text)
+    scored = (words.withColumn("_buckets", _buckets()).drop("_words")
+              .withColumn("_scores", F.array(*[score(*domain) for domain in model]))
+              .withColumn("_odds", F.transform("_scores", lambda s: F.exp(s - F.array_max("_scores")))))
+    whole = sum((F.col("_odds")[k] for k in range(1, len(model))), F.col("_odds")[0])
+    return (scored.withColumns({"n_tokens": F.size("_buckets").cast("long"),
+                                "membership": F.transform("_odds", lambda odds: odds / whole)})
+            .drop("_buckets", "_scores", "_odds"))
 
 
 def fit_rates(members: DataFrame, weights: list[float], least: float = 0.0) -> tuple[F.Column, dict[str, list[float]]]:
