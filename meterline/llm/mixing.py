@@ -20,7 +20,8 @@ from meterline.sources.storage import cut_lineage
 FEATURES = 1 << 11
 MOST_LABELLED = 10_000
 STEPS = 40
-CLOSE = 1e-3
+CLOSE = 1e-3  # shares of a domain's tokens by which its total may miss the target
+STILL = 1e-4  # and by which it must still move from step to step
 SEED = 31
 NEVER = -1e6  # the intercept of a domain that no text belongs to
 
@@ -79,19 +80,25 @@ def fit_rates(members: DataFrame, weights: list[float], least: float = 0.0) -> t
     The total is set by the domain that is largest for its weight, which keeps
     a rate of about 1; all others are repeated. ``report`` has the domain
     totals that were aimed at and reached. Domains without any token are given up.
+    The gradient steps add up and the floor is applied to their sum, so the rate
+    stays one short expression. Steps end when the totals are met or, where the
+    floor keeps them apart, when they no longer move.
     """
     count = len(weights)
     sums = [F.coalesce(F.sum(F.col("n_tokens") * F.col("membership")[k]), F.lit(0.0)) for k in range(count)]
     held = list(members.agg(*sums).first())
     scale = max((h / w for h, w in zip(held, weights) if w > 0), default=0.0)
     targets = [w * scale if h > 0 else 0.0 for h, w in zip(held, weights)]
-    rate, reached = F.lit(1.0), held
+    rate, reached, steps, before = F.lit(1.0), held, [0.0] * count, None
     for _ in range(STEPS):
         over = [(r - t) / h if h > 0 else 0.0 for r, t, h in zip(reached, targets, held)]
         if max(map(abs, over), default=0.0) < CLOSE:
             break
-        slope = sum((F.col("membership")[k] * over[k] for k in range(count)), F.lit(0.0))
-        rate = F.greatest(F.lit(float(least)), rate - slope)
+        if before and max(abs(now - was) for now, was in zip(over, before)) < STILL:
+            break
+        steps, before = [s + o for s, o in zip(steps, over)], over
+        slope = sum((F.col("membership")[k] * steps[k] for k in range(count)), F.lit(0.0))
+        rate = F.greatest(F.lit(float(least)), F.lit(1.0) - slope)
         reached = list(members.select("n_tokens", "membership", rate.alias("_rate")).agg(
             *[F.coalesce(F.sum(F.col("n_tokens") * F.col("membership")[k] * F.col("_rate")), F.lit(0.0))
               for k in range(count)]).first())
