@@ -149,3 +149,5 @@ def test_mixture_meets_its_targets(spark):
     tokens = (mixed.n_tokens * mixed.rate).groupby(mixed.domain).sum()
     assert tokens["de"] / tokens.sum() == pytest.approx(0.5, abs=0.03) and mixed.copies.min() >= 1
     assert zlib.crc32(b"") == 0 and mixing.mix(docs.limit(0), docs.limit(0), {"en": 1.0}).count() == 0
+    third = mixing.mix(docs, docs.filter("doc_id < 200"), {"en": 0.4, "de": 0.4, "fr": 0.2}).toPandas()  # none is labelled fr
+    assert all(len(m) == 3 and m[2] == 0 and sum(m) == pytest.approx(1) for m in third.membership)
