@@ -3,9 +3,9 @@
 A page is cut into blocks of text, each at the path of tags that leads to it.
 Text length and punctuation per block are averaged for every path, smoothed
 with the paths above it and fused into one score; blocks at paths that score
-far below the best are left out. Paths through menus, headers, footers,
-sidebars, adverts, forms and comments never count, and everything within an
-article element counts as one path.
+far below the best of the whole page are left out. An article or main element
+raises all paths in it to the score of its best one. Paths through menus,
+headers, footers, sidebars, adverts, forms and comments never count.
 """
 
 from __future__ import annotations
@@ -101,35 +101,50 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
     return found
 
 
-def path_scores(parts: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ...], float]:
-    """Score of each path: mean text length times punctuation, averaged with the paths above it below the body."""
-    sums: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0, 0, 0])
-    for path, text in parts:
-        for depth in range(len(path) + 1):
-            total = sums[path[:depth]]
-            total[0] += len(text)
-            total[1] += len(PUNCTUATION.findall(text))
-            total[2] += 1
+def _landmark(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The path of the article, or else the main element, that holds ``path``; empty if there is none."""
+    return next((path[:path.index(t) + 1] for t in ("article", "main") if t in path), ())
+
 
-    def fused(path: tuple[str, ...]) -> float:
-        length, marks, count = sums[path]
-        return length / count * (1 + marks / count)
+def path_scores(parts: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ...], float]:
+    """Score of each path: mean text length times punctuation, averaged with the paths above it below the body.
 
-    scores = {}
-    for path in {p for p, _ in parts}:
-        above = [fused(path[:d]) for d in range(1, len(path) + 1) if path[d - 1] not in ("html", "body")] or [fused(path)]
-        scores[path] = sum(above) / len(above)
-    return scores
+    Paths in an article or main element have the score of the best path in it.
+    """
+    places: dict[tuple[int, str], int] = {}  # of the paths, each after the one above it
+    sums = [[0, 0, 0]]
+    ends: dict[tuple[str, ...], int] = {}
+    for path, text in parts:
+        if path not in ends:
+            place = 0
+            for tag in path:
+                place = places.setdefault((place, tag), len(sums))
+                if place == len(sums):
+                    sums.append([0, 0, 0])
+            ends[path] = place
+        total = sums[ends[path]]
+        total[0] += len(text)
+        total[1] += len(PUNCTUATION.findall(text))
+        total[2] += 1
+    for (above, _), place in reversed(places.items()):
+        sums[above] = [x + y for x, y in zip(sums[above], sums[place])]
+    fused = [length / count * (1 + marks / count) for length, marks, count in sums if count]
+    means = [(0.0, 0)] * len(sums)  # sum and number of the fused values from below the body down
+    for (above, tag), place in places.items():
+        value, count = means[above]
+        means[place] = (value, count) if tag in ("html", "body") else (value + fused[place], count + 1)
+    scores: dict[tuple[str, ...], float] = {}
+    best: dict[tuple[str, ...], float] = defaultdict(float)
+    for path, place in ends.items():
+        value, count = means[place]
+        scores[path] = value / count if count else fused[place]
+        best[_landmark(path)] = max(best[_landmark(path)], scores[path])
+    return {path: best[_landmark(path)] if _landmark(path) else score for path, score in scores.items()}
 
 
 def main_text(html: str) -> str:
     """The article of a page as plain text, its blocks joined by blanks; empty if there is none."""
     parts = blocks(html)
-    for landmark in ("article", "main"):
-        inside = [(p[:p.index(landmark) + 1], t) for p, t in parts if landmark in p]
-        if inside:
-            parts = inside
-            break
     scores = path_scores(parts)
     least = LEAST_OF_BEST * max(scores.values(), default=0)
     return " ".join(text for path, text in parts if scores[path] >= least)

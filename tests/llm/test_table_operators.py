@@ -55,6 +55,16 @@ def test_main_text_of_made_up_pages(spark):
                      4: "A long first paragraph, with words. And more. Another one, of words."}
 
 
+LONG = "A long paragraph of the story, with many words, and commas. It goes on for a while, as stories do."
+
+
+def test_main_text_beside_a_teaser_article():
+    text, card = f"<div><p>{LONG}</p><p>{LONG}</p></div>", "<article><h2>Next</h2><p>Read this.</p></article>"
+    for page in (text + card, card + text, f"<main>{text}{card}</main>"):
+        assert tag_paths.main_text(f"<body>{page}</body>") == f"{LONG} {LONG}"
+    assert tag_paths.main_text(f"<body><article>{text}<ul><li>End</ul></article><div>Buy</div>") == f"{LONG} {LONG} End"
+
+
 def test_shards_share_one_mixture(spark, scratch):
     rows = [(i, None if i % 10 == 0 else "hot" if i % 3 else f"s{i % 5}", 7) for i in range(1003)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, shard int")
