@@ -3,9 +3,11 @@
 A page is cut into blocks of text, each at the path of tags that leads to it.
 Text length and punctuation per block are averaged for every path, smoothed
 with the paths above it and fused into one score; blocks at paths that score
-far below the best of the whole page are left out. An article or main element
-raises all paths in it to the score of its best one. Paths through menus,
-headers, footers, sidebars, adverts, forms and comments never count.
+far below the best of the whole page are left out, except headings, lists and
+other short blocks that belong to the text beside them. An article or main
+element raises all paths in it to the score of its best one, so it is kept or
+left out as a whole. Menus, headers, footers, sidebars, adverts, forms and
+comments never count.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,48 +37,83 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr img".split())
 SKIPPED = frozenset("nav footer aside form button dialog head menu object audio video canvas".split())
+# whole names in class, id or role, with hyphens for underscores
 SKIPPED_MARKS = frozenset(
-    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary contentinfo "
-    "cookie cookies dialog disqus footer header masthead menu modal nav navbar navigation newsletter notice notices popup "
-    "promo promotion recommended related reply replies search share sharing sidebar social sponsor sponsored subscribe "
-    "toolbar widget".split())
+    "ad ads advert advertisement advertising breadcrumb breadcrumbs comment comments comments-area comment-list "
+    "complementary contentinfo cookie cookies cookie-banner cookie-notice dialog disqus footer main-menu main-nav menu modal "
+    "nav navbar navigation newsletter notice notices popup promo promotion recommended related related-posts reply replies "
+    "search share sharing sidebar site-footer social sponsor sponsored subscribe toolbar widget".split())
+HEADER_MARKS = frozenset("banner header masthead site-header".split())  # an article's own header belongs to it
 LANDMARKS = frozenset(["article", "main"])
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+TEXT_PARTS = INLINE | HEADINGS | frozenset("p ul ol li dl dt dd pre blockquote figure figcaption hgroup".split())
+TEXT_OR_TABLE_PARTS = TEXT_PARTS | frozenset("table caption thead tbody tfoot tr td th".split())
 # an opening tag on the left ends an open element on the right
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
 
 
-def _skipped(tag: str, attributes: str, inside_article: bool) -> bool:
-    if tag in SKIPPED or (tag == "header" and not inside_article):
-        return True
-    marks = " ".join("".join(m) for m in _MARKS.findall(attributes)).lower() if attributes.strip() else ""
-    return bool(marks) and tag not in ("html", "body") and not SKIPPED_MARKS.isdisjoint(re.split(r"[\s_\-]+", marks))
+class Block(NamedTuple):
+    """A piece of text at its tag path, with the numbers of the elements it stands in beside other text."""
 
+    path: tuple[str, ...]
+    text: str
+    boxes: tuple[int, int]  # the nearest element that is no part of a text, and the nearest outside tables
+    linked: bool  # no text outside links
 
-def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
-    """(tag path, text) of each non-empty block outside skipped elements, in page order."""
-    found: list[tuple[tuple[str, ...], str]] = []
+
+def _named_apart(tag: str, attributes: str, inside_article: bool) -> bool:
+    """Whether the names of an element tell that it is not part of the main text."""
+    if tag in LANDMARKS or tag in ("html", "body") or not attributes.strip():
+        return False
+    names = " ".join("".join(m) for m in _MARKS.findall(attributes)).lower().replace("_", "-").split()
+    return not (SKIPPED_MARKS.isdisjoint(names) and (inside_article or HEADER_MARKS.isdisjoint(names)))
+
+
+def blocks(html: str) -> list[Block]:
+    """The non-empty blocks of text outside skipped elements, in page order.
+
+    Forms and elements that are skipped for their names stay if they hold more
+    than half of the page's text.
+    """
+    found: list[tuple[Block, tuple[int, ...]]] = []
     open_tags: list[str] = []
-    skipped_from: int | None = None  # depth of the outermost skipped element
+    numbers: list[int] = []  # of the open elements
+    apart: list[int] = []  # depths of open elements to skip
+    sure: set[int] = set()  # elements that are skipped whatever they hold
+    held: dict[int, int] = defaultdict(int)  # characters in elements to skip; 0 stands for the page
+    opened = 0
     pieces: list[str] = []
+    linked = True
+
+    def box(inside: frozenset[str]) -> int:
+        return next((n for t, n in zip(reversed(open_tags), reversed(numbers)) if t not in inside), 0)
 
     def finish() -> None:
+        nonlocal linked
         if pieces:
             text = " ".join(unescape("".join(pieces)).split())
             if text:
-                found.append((tuple(t for t in open_tags if t not in INLINE), text))
+                around = tuple(numbers[d] for d in apart)
+                for number in (0, *around):
+                    held[number] += len(text)
+                if sure.isdisjoint(around):
+                    path, boxes = tuple(t for t in open_tags if t not in INLINE), (box(TEXT_PARTS), box(TEXT_OR_TABLE_PARTS))
+                    found.append((Block(path, text, boxes, linked), around))
             pieces.clear()
+        linked = True
 
     def close(depth: int) -> None:
-        nonlocal skipped_from
-        del open_tags[depth:]
-        if skipped_from is not None and depth <= skipped_from:
-            skipped_from = None
+        if apart and depth <= apart[-1]:
+            finish()
+            while apart and depth <= apart[-1]:
+                apart.pop()
+        del open_tags[depth:], numbers[depth:]
 
     for token in _TOKEN.finditer(html):
         if token["text"]:
-            if skipped_from is None:
-                pieces.append(token["text"])
+            pieces.append(token["text"])
+            linked = linked and ("a" in open_tags or token["text"].isspace())
             continue
         if not token["tag"]:
             continue
@@ -92,13 +130,18 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
             close(len(open_tags) - 1)
         if tag in VOID:
             continue
-        if skipped_from is None and _skipped(tag, token["with"], not LANDMARKS.isdisjoint(open_tags)):
-            if tag in INLINE and pieces:
-                pieces.append(" ")
-            skipped_from = len(open_tags)
+        opened += 1
+        inside_article = not LANDMARKS.isdisjoint(open_tags)
+        told = tag in SKIPPED or (tag == "header" and not inside_article)
+        if told or _named_apart(tag, token["with"], inside_article):
+            finish()
+            apart.append(len(open_tags))
+            if told and tag != "form":
+                sure.add(opened)
         open_tags.append(tag)
+        numbers.append(opened)
     finish()
-    return found
+    return [block for block, around in found if all(2 * held[n] > held[0] for n in around)]
 
 
 def _landmark(path: tuple[str, ...]) -> tuple[str, ...]:
@@ -106,7 +149,7 @@ def _landmark(path: tuple[str, ...]) -> tuple[str, ...]:
     return next((path[:path.index(t) + 1] for t in ("article", "main") if t in path), ())
 
 
-def path_scores(parts: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ...], float]:
+def path_scores(parts: list[Block]) -> dict[tuple[str, ...], float]:
     """Score of each path: mean text length times punctuation, averaged with the paths above it below the body.
 
     Paths in an article or main element have the score of the best path in it.
@@ -114,7 +157,7 @@ def path_scores(parts: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ...
     places: dict[tuple[int, str], int] = {}  # of the paths, each after the one above it
     sums = [[0, 0, 0]]
     ends: dict[tuple[str, ...], int] = {}
-    for path, text in parts:
+    for path, text, *_ in parts:
         if path not in ends:
             place = 0
             for tag in path:
@@ -142,12 +185,38 @@ def path_scores(parts: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ...
     return {path: best[_landmark(path)] if _landmark(path) else score for path, score in scores.items()}
 
 
+def _with_short_blocks(parts: list[Block], good: list[bool]) -> list[bool]:
+    """``good`` with the short blocks that belong to good ones.
+
+    These stand between good blocks, in the same element as one, or from a
+    heading on right before the first. Blocks of links alone must stand between
+    good ones and in the same element. An article is never taken in parts.
+    """
+    if True not in good:
+        return good
+    first, last = good.index(True), len(good) - 1 - good[::-1].index(True)
+    boxes = {part.boxes[0] for part, is_good in zip(parts, good) if is_good}
+    start = first
+    for i in range(first - 1, -1, -1):
+        if parts[i].linked or "article" in parts[i].path:
+            break
+        if not HEADINGS.isdisjoint(parts[i].path):
+            start = i
+    kept = []
+    for i, (part, is_good) in enumerate(zip(parts, good)):
+        between, beside = start <= i < last, not boxes.isdisjoint(part.boxes)
+        belongs = (between and beside) if part.linked else (between or beside)
+        kept.append(is_good or (belongs and "article" not in part.path))
+    return kept
+
+
 def main_text(html: str) -> str:
     """The article of a page as plain text, its blocks joined by blanks; empty if there is none."""
     parts = blocks(html)
     scores = path_scores(parts)
     least = LEAST_OF_BEST * max(scores.values(), default=0)
-    return " ".join(text for path, text in parts if scores[path] >= least)
+    kept = _with_short_blocks(parts, [scores[part.path] >= least for part in parts])
+    return " ".join(part.text for part, is_kept in zip(parts, kept) if is_kept)
 
 
 def extract_text(df: DataFrame, html: str = "html") -> DataFrame:

@@ -65,6 +65,21 @@ def test_main_text_beside_a_teaser_article():
     assert tag_paths.main_text(f"<body><article>{text}<ul><li>End</ul></article><div>Buy</div>") == f"{LONG} {LONG} End"
 
 
+def test_names_that_only_contain_a_skipped_word_lose_no_text():
+    for names in ("content has-sidebar", "post-search", "widget"):  # the last one is skipped only around less text
+        page = f"<body><div class='{names}'><p>{LONG}</p><div class='share'>Share</div></div><div class='widget'>x</div>"
+        assert tag_paths.main_text(page) == LONG
+    for name in ("entry-header", "header"):
+        page = f"<article><div class='{name}'><h1>Title</h1></div><p>{LONG}</p></article>"
+        assert tag_paths.main_text(page) == f"Title {LONG}"
+
+
+def test_short_blocks_beside_the_text_stay():
+    page = (f"<body><ul><li><a href='/'>Home</a></ul><h1>Title</h1><p>{LONG}</p><ul><li>One<li>Two</ul><p>{LONG}</p>"
+            "<ul><li>End</ul><div>Imprint</div>")
+    assert tag_paths.main_text(page) == f"Title {LONG} One Two {LONG} End"
+
+
 def test_shards_share_one_mixture(spark, scratch):
     rows = [(i, None if i % 10 == 0 else "hot" if i % 3 else f"s{i % 5}", 7) for i in range(1003)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, shard int")
