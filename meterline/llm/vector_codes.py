@@ -1,14 +1,17 @@
 """Near copies among embedding vectors, through balanced binary codes.
 
-A rotation learned by iterative quantisation turns each vector into a code
-whose bits are set about half the time. Several hash tables, each over its own
-part of the code, bring up the pairs whose parts differ in at most two bits;
-pairs whose whole codes differ too much are left out, and the rest are compared
-by the cosine of the original vectors.
+Rotations learned by iterative quantisation turn each vector into codes whose
+bits are set about half the time. Several hash tables, each over its own part
+of a code, bring up the pairs whose parts differ in at most two bits; pairs
+whose whole codes differ too much are left out, and the rest are compared by
+the cosine of the original vectors. How many tables it takes and how much codes
+may differ is measured on pairs made at the lowest cosine that counts.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,10 +23,12 @@ from meterline.llm.components import smallest_linked
 from meterline.sources.storage import cut_lineage
 
 COSINE = 0.9
-TABLES = 4
+PARTS = 4  # of a code, each with a hash table
 BITS = 64
-MOST_DIFFERING = 20  # of 64 bits; vectors at cosine 0.9 differ in 9 on average
-SAMPLE = 20_000  # vectors that the rotation is learned from
+MOST_CODES = 8
+MOST_MISSED = 0.002  # share of the pairs at the lowest cosine that meet in no table
+MEASURED = 10_000  # pairs that the tables are measured on
+SAMPLE = 20_000  # vectors that the rotations are learned from
 ITERATIONS = 30
 
 
@@ -80,24 +85,70 @@ def learn_rotation(units: np.ndarray, bits: int = BITS, seed: int = 5) -> tuple[
     return mean, axes @ turn
 
 
-def _with_codes(df: DataFrame, kind: str, size: int, mean: np.ndarray, projection: np.ndarray) -> DataFrame:
+class Tables(NamedTuple):
+    """Codes and hash tables that bring up nearly all pairs at a cosine."""
+
+    mean: np.ndarray
+    projections: list[np.ndarray]  # one for each code
+    count: int  # hash tables, over the parts of the codes in turn
+    most_differing: int  # bits of all codes together
+
+
+def _cuts(width: int) -> list[range]:
+    return [range(width * p // PARTS, width * (p + 1) // PARTS) for p in range(PARTS)]
+
+
+def _pairs_at(units: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors of the sample and others at this cosine to them.
+
+    Half of these lie in any direction, half in that from one vector of the sample to another.
+    """
+    rng = np.random.default_rng(6)
+    one, start, end = (units[rng.integers(len(units), size=MEASURED)] for _ in range(3))
+    aside = rng.standard_normal(one.shape)
+    aside[::2] = (end - start + 1e-9 * aside)[::2]
+    aside -= np.einsum("ij,ij->i", aside, one)[:, None] * one
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), np.finfo(float).tiny)
+    return one, cosine * one + np.sqrt(1 - cosine**2) * aside
+
+
+def plan_tables(units: np.ndarray, cosine: float) -> Tables | None:
+    """The fewest tables that miss at most ``MOST_MISSED`` of the pairs at ``cosine``; None if ``MOST_CODES`` codes miss more."""
+    one, two = _pairs_at(units, cosine)
+    met, differing, projections = np.zeros(len(one), bool), np.zeros(len(one), int), []
+    for code in range(MOST_CODES):
+        mean, projection = learn_rotation(units, seed=5 + code)
+        projections.append(projection)
+        differ = ((one - mean) @ projection > 0) != ((two - mean) @ projection > 0)
+        differing += differ.sum(1)
+        for part, cut in enumerate(_cuts(projection.shape[1])):
+            met |= differ[:, cut].sum(1) <= 2
+            if 1 - met.mean() <= MOST_MISSED:
+                return Tables(mean, projections, code * PARTS + part + 1, int(differing.max()))
+    return None
+
+
+def _with_codes(df: DataFrame, kind: str, size: int, tables: Tables) -> DataFrame:
     def start():
         def compute(packed):
-            found = np.zeros((len(packed), BITS), np.uint8)
-            if len(packed):
-                found[:, :projection.shape[1]] = (_units(packed.to_pylist(), kind, size) - mean) @ projection > 0
-            return [pa.array(np.packbits(found, axis=1, bitorder="little").view("<i8").ravel(), pa.int64())]
+            units = _units(packed.to_pylist(), kind, size) - tables.mean if len(packed) else np.zeros((0, size))
+            codes = []
+            for projection in tables.projections:
+                found = np.zeros((len(packed), BITS), np.uint8)
+                found[:, :projection.shape[1]] = units @ projection > 0
+                codes.append(pa.array(np.packbits(found, axis=1, bitorder="little").view("<i8").ravel(), pa.int64()))
+            return codes
 
         return compute
 
-    return add_columns(df, ["packed"], "code long", start)
+    return add_columns(df, ["packed"], ", ".join(f"code{i} long" for i in range(len(tables.projections))), start)
 
 
 def _signed(value: int) -> int:
     return value - (1 << BITS) if value >> (BITS - 1) else value
 
 
-def candidate_pairs(classes: DataFrame, width: int) -> DataFrame:
+def candidate_pairs(classes: DataFrame, tables: Tables) -> DataFrame:
     """(a, b, a_size, b_size) for heads whose codes nearly agree, each pair once.
 
     In every table both sides are entered under their own part of the code and
@@ -106,23 +157,30 @@ def candidate_pairs(classes: DataFrame, width: int) -> DataFrame:
     first table in which it does, and there the key that is reached by flipping
     the lowest differing bit of ``a`` if there are two.
     """
-    cuts = [range(width * t // TABLES, width * (t + 1) // TABLES) for t in range(TABLES)]
-    masks = [_signed(sum(1 << b for b in cut)) for cut in cuts]
-    keys = [f"struct({t} as t, (code & {m}L) ^ {f'shiftleft(1L, {b})' if b >= 0 else '0L'} as part)"
-            for t, (cut, m) in enumerate(zip(cuts, masks)) for b in (-1, *cut)]
-    entries = classes.selectExpr("head", "size", "code", f"explode(array({', '.join(keys)})) as k")
-    one = entries.selectExpr("k.t", "k.part", "head as a", "size as a_size", "code as a_code")
-    two = entries.selectExpr("k.t", "k.part", "head as b", "size as b_size", "code as b_code")
-    first = " ".join(f"when bit_count((a_code ^ b_code) & {m}L) <= 2 then {t}" for t, m in enumerate(masks))
-    mask = "case t " + " ".join(f"when {t} then {m}L" for t, m in enumerate(masks)) + " end"
-    differ = f"((a_code ^ b_code) & {mask})"
-    meeting = f"(a_code & {mask}) ^ if(bit_count({differ}) = 2, {differ} & -{differ}, 0L)"
+    cuts = _cuts(tables.projections[0].shape[1])
+    parts = [(f"code{t // PARTS}", cuts[t % PARTS], f"{_signed(sum(1 << b for b in cuts[t % PARTS]))}L")
+             for t in range(tables.count)]
+    codes = [f"code{i}" for i in range(len(tables.projections))]
+    keys = [f"struct({t} as t, ({code} & {mask}) ^ {f'shiftleft(1L, {b})' if b >= 0 else '0L'} as part)"
+            for t, (code, cut, mask) in enumerate(parts) for b in (-1, *cut)]
+    entries = classes.selectExpr("head", "size", *codes, f"explode(array({', '.join(keys)})) as k")
+    one, two = (entries.selectExpr("k.t", "k.part", f"head as {x}", f"size as {x}_size", *(f"{c} as {x}_{c}" for c in codes))
+                for x in "ab")
+    differing = " + ".join(f"bit_count(a_{c} ^ b_{c})" for c in codes)
+    first = " ".join(f"when bit_count((a_{c} ^ b_{c}) & {m}) <= 2 then {t}" for t, (c, _, m) in enumerate(parts))
+    own = "case t " + " ".join(f"when {t} then a_{c} & {m}" for t, (c, _, m) in enumerate(parts)) + " end"
+    differ = "case t " + " ".join(f"when {t} then (a_{c} ^ b_{c}) & {m}" for t, (c, _, m) in enumerate(parts)) + " end"
+    meeting = f"({own}) ^ if(bit_count({differ}) = 2, ({differ}) & -({differ}), 0L)"
     return (one.join(two, ["t", "part"])
-            .filter(f"a < b and bit_count(a_code ^ b_code) <= {MOST_DIFFERING} "
-                    f"and t = case {first} end and part = {meeting}")
+            .filter(f"a < b and {differing} <= {tables.most_differing} and t = case {first} end and part = {meeting}")
             .select("a", "b", "a_size", "b_size"))
 
 
+def _all_pairs(classes: DataFrame) -> DataFrame:
+    one, two = (classes.selectExpr(f"head as {x}", f"size as {x}_size") for x in "ab")
+    return one.join(two, F.col("a") < F.col("b")).select("a", "b", "a_size", "b_size")
+
+
 def _close_pairs(pairs: DataFrame, classes: DataFrame, kind: str, size: int, cosine: float) -> DataFrame:
     """The pairs whose original vectors have at least this cosine."""
     near = (pairs.join(classes.select(F.col("head").alias("a"), F.col("packed").alias("a_packed")), "a")
@@ -147,8 +205,9 @@ def link_near_vectors(df: DataFrame, key: str = "vec_id", vector: str = "embeddi
     smallest key reachable over such links; ``kept``: whether that is its own.
     Equal vectors are one class that is compared once and counted by its size.
     Vectors that are null, empty, zero or hold null or non-finite components
-    link with nothing. The rotation is learned from at most ``SAMPLE``
-    vectors; all vectors are indexed.
+    link with nothing. The rotations are learned from at most ``SAMPLE``
+    vectors; all vectors are indexed. Where most vectors are so close to each
+    other that no codes tell the near ones apart, all pairs are compared.
     """
     packed, kind = pack_vectors(df.select(key, vector), vector)
     packed = cut_lineage(packed.withColumn("same", F.when(F.col("packed").isNotNull(), F.struct(
@@ -159,11 +218,12 @@ def link_near_vectors(df: DataFrame, key: str = "vec_id", vector: str = "embeddi
     if not sample:
         return packed.select(key, F.lit(0).cast("long").alias("n_links"), F.col(key).alias("component_id"),
                              F.lit(True).alias("kept"))
-    mean, projection = learn_rotation(_units(sample, kind, size))
+    tables = plan_tables(_units(sample, kind, size), cosine)
     classes = good.groupBy("same").agg(F.min(F.struct(F.col(key).alias("head"), "packed")).alias("one"),
                                        F.count(F.lit(1)).alias("size")).select("same", "one.*", "size")
-    classes = cut_lineage(_with_codes(classes, kind, size, mean, projection))
-    links = cut_lineage(_close_pairs(candidate_pairs(classes, projection.shape[1]), classes, kind, size, cosine))
+    classes = cut_lineage(_with_codes(classes, kind, size, tables) if tables else classes)
+    pairs = candidate_pairs(classes, tables) if tables else _all_pairs(classes)
+    links = cut_lineage(_close_pairs(pairs, classes, kind, size, cosine))
     linked = (links.select(F.explode(F.array(F.struct(F.col("a").alias("head"), F.col("b_size").alias("n")),
                                              F.struct(F.col("b").alias("head"), F.col("a_size").alias("n")))).alias("l"))
               .groupBy("l.head").agg(F.sum("l.n").alias("others")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from meterline.llm import components, sharding, tag_paths, url_rules, vector_codes
 
@@ -26,6 +27,29 @@ def test_near_vectors_equal_all_pairs(spark):
     assert all(found[len(units) + i]["n_links"] == 0 and found[len(units) + i]["kept"] for i in range(len(odd)))
 
 
+def _at_cosine(vectors, low, high, rng):
+    """A unit vector for each of these, at a cosine between the two."""
+    cosine, aside = rng.uniform(low, high, (len(vectors), 1)), rng.standard_normal(vectors.shape)
+    aside -= (aside * vectors).sum(1, keepdims=True) * vectors
+    return cosine * vectors + np.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("common", [0.0, 0.84, 0.95])  # length of the part that all vectors share
+def test_links_just_above_the_least_cosine_are_found(spark, common):
+    rng = np.random.default_rng(7)
+    hot, *alone = _at_cosine(np.eye(64)[[0] * 601], common, common, rng)
+    vectors = np.concatenate([alone, _at_cosine(np.array(alone), 0.9, 0.95, rng),
+                              _at_cosine(np.array([hot] * 600), 0.93, 0.97, rng)])
+    units = vectors.astype("f4").astype(float)
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    links = (units @ units.T >= 0.9) & ~np.eye(len(units), dtype=bool)
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<float>")
+    found = {r["vec_id"]: r["n_links"] for r in vector_codes.link_near_vectors(rows).collect()}
+    assert sum(found[i] for i in range(1200)) >= 0.99 * links[:1200].sum()
+    assert sum(found[i] for i in range(1200, 1800)) >= 0.99 * links[1200:].sum()
+    assert all(found[i] <= links[i].sum() for i in range(1800))
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 102), (101, 102)], "a long, b long")
     found = dict(components.smallest_linked(links).collect())
