@@ -2,7 +2,7 @@
 
 Each stage takes (spark, docs, data folder) and returns the documents it keeps,
 with the columns of the documents table; the last one returns their ids. The
-folder also holds the labels table that the learned stages need.
+folder also holds the documents and labels tables that the learned stages need.
 """
 
 from __future__ import annotations
@@ -14,6 +14,10 @@ from meterline.llm import bpe, decision_rules, importance, mixing, queries, simh
 from meterline.sources.storage import cut_lineage
 
 
+def _documents(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root.rstrip('/')}/documents.parquet")
+
+
 def _labels(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/labels.parquet")
 
@@ -24,8 +28,11 @@ def keep_important(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that pass the base limits and the learned quality rules."""
-    rules = decision_rules.rules_from_labels(docs, _labels(spark, root))
+    """Documents that pass the base limits and the quality rules learned from all labelled documents.
+
+    An earlier stage may have left few bad ones in ``docs`` to learn from.
+    """
+    rules = decision_rules.rules_from_labels(_documents(spark, root), _labels(spark, root))
     return decision_rules.judge_quality(docs, rules).filter("kept").select(docs.columns)
 
 
@@ -58,7 +65,7 @@ STAGES = [
 
 def run(spark: SparkSession, root: str) -> DataFrame:
     """All stages over the documents table, each written and read again before the next."""
-    docs = spark.read.parquet(f"{root.rstrip('/')}/documents.parquet")
+    docs = _documents(spark, root)
     for _, stage in STAGES:
         docs = cut_lineage(stage(spark, docs, root))
     return docs

@@ -13,6 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
+import corpus_pipeline
 from meterline.llm import bpe, decision_rules, importance, mixing, simhash, token_files
 
 ODD_TEXTS = [None, "", " \n\t ", "one", "Two  words", "\u00c9t\u00e9, \u4e2d\u6587 \U0001f600 it's 12.5%\u00a0\x1cend",
@@ -104,6 +105,21 @@ def test_quality_operators_judge_unlabelled_documents(spark):
     assert importance.resample(docs.limit(0), labels).count() == 0
 
 
+def test_quality_rules_are_learned_from_documents_that_an_earlier_stage_dropped(spark, scratch):
+    rng = np.random.default_rng(8)
+    words = [f"{a}{b}word" for a in "abcdefghij" for b in "abcdefghij"]
+    texts = [" ".join(["the", "and", "of", "to", *rng.choice(words, 80)]) for _ in range(600)]
+    rows = [(i, " ".join(w if w in ("the", "and", "of", "to") or i % 3 else w.upper() for w in t.split()))
+            for i, t in enumerate(texts)]  # made up: every third is in capitals
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.write.parquet(f"{scratch}/rules/documents.parquet")
+    spark.createDataFrame([(i, int(i % 3 > 0), 0) for i in range(400)], "doc_id long, quality int, toxic int").write.parquet(
+        f"{scratch}/rules/labels.parquet")
+    left = docs.filter("doc_id % 3 > 0 or doc_id >= 400")
+    kept = {r["doc_id"] for r in corpus_pipeline.keep_by_rules(spark, left, f"{scratch}/rules").collect()}
+    assert kept == {i for i in range(600) if i % 3}
+
+
 def _fingerprint(text: str | None) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate({c: c + 32 for c in range(65, 91)}))
     shingles = [" ".join(words[i:i + 3]) for i in range(len(words) - 2)] or ([" ".join(words)] if words else [])
