@@ -46,13 +46,18 @@ def _bucket_counts(df: DataFrame, text: str) -> np.ndarray:
     return total
 
 
+def _strict(labels: DataFrame) -> DataFrame:
+    """``labels`` in which toxic documents are not good, whatever their quality."""
+    return labels.withColumn("quality", F.when(F.col("toxic") == 1, 0).otherwise(F.col("quality")))
+
+
 def learn_ratios(df: DataFrame, labels: DataFrame, text: str = "text") -> np.ndarray:
     """Log ratio of each bucket's probability: documents labelled good and not toxic against all of ``df``.
 
     The good ones are at most ``MOST_LABELLED``; the raw counts cover every text.
     """
-    good = labels.withColumn("quality", F.when(F.col("toxic") == 1, 0).otherwise(F.col("quality")))
-    target = _bucket_counts(labelled_sample(df.select("doc_id", text), good, MOST_LABELLED).filter("quality = 1"), text) + 1
+    good = labelled_sample(df.select("doc_id", text), _strict(labels), MOST_LABELLED).filter("quality = 1")
+    target = _bucket_counts(good, text) + 1
     raw = _bucket_counts(df, text) + 1
     return np.log(target / target.sum()) - np.log(raw / raw.sum())
 
@@ -72,8 +77,8 @@ def _noisy(key: str) -> F.Column:
 
 
 def _good_count(weights: DataFrame, labels: DataFrame) -> int:
-    """How many documents weigh at least as much as the cut that best tells labelled good from bad ones."""
-    rows = labelled_sample(weights, labels, MOST_LABELLED).select("log_weight", "quality").orderBy("log_weight").toArrow()
+    """How many documents weigh at least as much as the cut that best tells labelled good from bad or toxic ones."""
+    rows = labelled_sample(weights, _strict(labels), MOST_LABELLED).select("log_weight", "quality").orderBy("log_weight").toArrow()
     good = np.asarray(rows.column("quality")) == 1
     values = np.asarray(rows.column("log_weight"))
     if not len(good):

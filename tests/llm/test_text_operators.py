@@ -105,6 +105,13 @@ def test_quality_operators_judge_unlabelled_documents(spark):
     assert importance.resample(docs.limit(0), labels).count() == 0
 
 
+def test_resampling_makes_no_room_for_toxic_documents(spark):
+    docs, labels = _noisy_corpus(spark)
+    toxic = labels.selectExpr("doc_id", "1 as quality", "1 - quality as toxic")
+    held_out = [r["kept"] == (r["doc_id"] % 6 != 5) for r in importance.resample(docs, toxic).filter("doc_id >= 300").collect()]
+    assert sum(held_out) >= 0.97 * len(held_out)
+
+
 def test_quality_rules_are_learned_from_documents_that_an_earlier_stage_dropped(spark, scratch):
     rng = np.random.default_rng(8)
     words = [f"{a}{b}word" for a in "abcdefghij" for b in "abcdefghij"]
