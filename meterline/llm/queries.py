@@ -8,8 +8,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import bpe, decision_rules, importance, mixing, sharding, simhash, tag_paths, token_files, url_rules
-from meterline.llm import vector_codes
+from meterline.llm import benchmark_leaks, bpe, code_clusters, decision_rules, importance, mixing, sharding, simhash
+from meterline.llm import tag_paths, token_files, url_rules, vector_codes
 from meterline.sources.storage import run_folder
 
 LISTED_URLS = {
@@ -109,3 +109,22 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     return sharding.interleave(rows, SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of every embedding vector, with its distance, the clusters' inertia and a digest of their centroids."""
+    members, clusters = code_clusters.cluster_vectors(_table(spark, root, "embeddings"))
+    total = clusters.agg(F.sum("inertia")).first()[0]
+    digests = clusters.select(
+        "cluster", F.col("inertia").alias("cluster_inertia"), F.lit(total).cast("long").alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+    return members.join(F.broadcast(digests), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def document_test_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document stand in passages of the benchmark, and whose passages they are."""
+    docs, tests = _table(spark, root, "documents").select("doc_id", "text"), _table(spark, root, "benchmark")
+    return benchmark_leaks.find_leaks(docs, tests).select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
