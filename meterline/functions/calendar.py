@@ -67,3 +67,17 @@ def micros_between(start: Column, end: Column) -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """Fractional seconds from start to end, exact to the microsecond."""
     return micros_between(start, end) / 1e6
+
+
+EPOCH = dt.datetime(1970, 1, 1)
+
+
+def wall_clock_to_moment(ts: Column) -> Column:
+    """A zone-free time as the TIMESTAMP that shows the same clock in UTC, for operators that take only these."""
+    return F.timestamp_micros(micros_between(ntz_literal(EPOCH), ts))
+
+
+def moment_to_wall_clock(moment: Column) -> Column:
+    """The inverse of ``wall_clock_to_moment``, whatever the session's time zone."""
+    seconds = (F.unix_micros(moment).cast("decimal(20,0)") / 1000000).cast("decimal(18,6)")
+    return ntz_literal(EPOCH) + F.make_dt_interval(secs=seconds)

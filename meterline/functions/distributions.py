@@ -25,3 +25,16 @@ def welch_test(spark: SparkSession, n1: int, m1: float, v1: float, n2: int, m2:
     t = (m1 - m2) / math.sqrt(a + b)
     df = (a + b) ** 2 / (a * a / (n1 - 1) + b * b / (n2 - 1))
     return t, df, student_t_two_sided(spark, t, df)
+
+
+def kolmogorov_tail(x: float) -> float:
+    """Probability that Kolmogorov's limiting distribution exceeds ``x``.
+
+    Two series give the same function; the first converges fast for small ``x``, the second for the rest.
+    """
+    if x <= 0:
+        return 1.0
+    if x < 1:
+        terms = (math.exp(-((2 * i - 1) * math.pi / x) ** 2 / 8) for i in range(1, 20))
+        return min(1.0, max(0.0, 1 - math.sqrt(2 * math.pi) / x * sum(terms)))
+    return 2 * sum((-1) ** (i - 1) * math.exp(-2 * (i * x) ** 2) for i in range(1, 20))

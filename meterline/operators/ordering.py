@@ -28,3 +28,18 @@ def sorted_with_position(df: DataFrame, column: str, position: str = "position")
     local = F.col("_rid") - F.shiftleft(F.col("_part"), _PART_BITS)
     return (ordered.join(F.broadcast(offsets), "_part")
             .select((F.col("_offset") + local + 1).alias(position), *df.columns))
+
+
+def running_totals(df: DataFrame, column: str, amounts: list[str]) -> DataFrame:
+    """``df`` with each of ``amounts`` summed over all rows up to and including the row's ``column``.
+
+    ``column`` holds no value twice. A range-partitioned sort spreads the rows
+    over tasks; each row adds the totals of the tasks before its own.
+    """
+    placed = cut_lineage(df.orderBy(column).withColumn("_part", F.spark_partition_id()))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = placed.groupBy("_part").agg(*[F.sum(a).alias(f"_{a}") for a in amounts])  # one row per task
+    offsets = totals.select("_part", *[F.coalesce(F.sum(f"_{a}").over(before), F.lit(0)).alias(f"_{a}") for a in amounts])
+    own = Window.partitionBy("_part").orderBy(column)
+    sums = {a: F.sum(a).over(own) + F.col(f"_{a}") for a in amounts}
+    return placed.join(F.broadcast(offsets), "_part").select(*[sums.get(c, F.col(c)).alias(c) for c in df.columns])

@@ -17,8 +17,10 @@ from pyspark.ml.stat import ChiSquareTest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterline.functions.distributions import kolmogorov_tail
 from meterline.functions.money import exact_mean, exact_sum
 from meterline.operators.joins import bounded_broadcast
+from meterline.operators.ordering import running_totals
 from meterline.sources.storage import cut_lineage
 
 
@@ -156,3 +158,22 @@ def covariance_matrix(gram: DataFrame, dim: int) -> np.ndarray:
         n = r.n
     mean = s / n
     return (g - n * np.outer(mean, mean)) / (n - 1)
+
+
+def distribution_gap(df: DataFrame, group: str, value: str, one: str, other: str) -> tuple[int, int, float | None, float | None]:
+    """(rows of ``one``, rows of ``other``, statistic, p-value) of the two-sample Kolmogorov-Smirnov test.
+
+    The statistic is the largest gap between the two groups' shares of values up
+    to some value. Equal values are counted first, so ties step together and
+    only distinct values are sorted. NULL values are left out; without values on a side
+    statistic and p-value are None.
+    """
+    counts = df.filter(F.col(value).isNotNull() & F.col(group).isin(one, other)).groupBy(value).agg(
+        F.count(F.when(F.col(group) == one, 1)).alias("one"), F.count(F.when(F.col(group) == other, 1)).alias("other"))
+    counts = cut_lineage(counts)
+    n, m = counts.agg(F.coalesce(F.sum("one"), F.lit(0)), F.coalesce(F.sum("other"), F.lit(0))).first()
+    if not n or not m:
+        return n, m, None, None
+    gap = F.abs(F.col("one") / F.lit(float(n)) - F.col("other") / F.lit(float(m)))
+    statistic = running_totals(counts, value, ["one", "other"]).agg(F.max(gap)).first()[0]
+    return n, m, statistic, kolmogorov_tail(statistic * math.sqrt(n * m / (n + m)))

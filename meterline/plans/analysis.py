@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterline.operators import features, sampling, statistics
+from meterline.operators import features, rhythm, sampling, statistics
+from meterline.operators.bronze import FIRST_YEAR, LAST_YEAR
 from meterline.plans.trips import BRONZE_SQL, EXACT_MEAN_SQL, EXACT_SUM_SQL, load_bronze
 from meterline.sources.storage import run_folder
 from meterline.sources.tables import read_table
@@ -249,3 +250,51 @@ SELECT taxi_type, pickup_ts, vendor_id, rate_code_id, total_amount AS label,
          || list_transform(r, lambda x: CAST(x = rate_code_id AS DOUBLE)) AS features
 FROM b, l
 """
+
+
+def fleet_fare_distribution_test(spark: SparkSession, root: str) -> DataFrame:
+    """Kolmogorov-Smirnov test of whether both fleets' fares follow the same distribution."""
+    found = statistics.distribution_gap(load_bronze(spark, root), "taxi_type", "fare_amount", "yellow", "green")
+    return spark.createDataFrame([found], "n_yellow bigint, n_green bigint, statistic double, p_value double")
+
+
+# The p-value's series has no closed form; the first hundred terms are exact for statistics that are not close to 0.
+FLEET_FARE_DISTRIBUTION_TEST_SQL = f"""
+WITH v AS (SELECT fare_amount AS x, count(*) FILTER (WHERE taxi_type = 'yellow') AS y,
+                  count(*) FILTER (WHERE taxi_type = 'green') AS g
+           FROM ({BRONZE_SQL}) WHERE fare_amount IS NOT NULL GROUP BY 1),
+n AS (SELECT CAST(sum(y) AS BIGINT) AS n_yellow, CAST(sum(g) AS BIGINT) AS n_green FROM v),
+d AS (SELECT max(abs(s.y / n_yellow - s.g / n_green)) AS statistic
+      FROM (SELECT sum(y) OVER (ORDER BY x) AS y, sum(g) OVER (ORDER BY x) AS g FROM v) s, n)
+SELECT n_yellow, n_green, statistic,
+       (SELECT 2 * sum((-1) ^ (i - 1) * exp(-2 * i * i * statistic ^ 2 * n_yellow * n_green / (n_yellow + n_green)))
+        FROM range(1, 101) r(i)) AS p_value
+FROM n, d
+"""
+
+
+def monthly_fare_interval(spark: SparkSession, root: str) -> DataFrame:
+    """Mean fare per pickup month with its 95% bootstrap interval."""
+    fares = sampling.resampled_means(load_bronze(spark, root), ["pickup_year", "pickup_month"], "fare_amount")
+    return fares.select("pickup_year", "pickup_month", F.col("rows_count").alias("trips_count"),
+                        F.col("mean").alias("avg_fare"), "low", "high")
+
+
+def zone_pickup_rhythm(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly each pickup zone's demand swings with the day and with the week."""
+    found = rhythm.weekly_rhythm(load_bronze(spark, root), "pickup_location_id", "pickup_ts",
+                                 f"{FIRST_YEAR}-01-01", f"{LAST_YEAR}-12-31")
+    return found.select("pickup_location_id", F.col("per_hour").alias("trips_per_hour"), "daily_swing", "weekly_swing")
+
+
+ZONE_PICKUP_RHYTHM_SQL = f"""
+WITH c AS (SELECT pickup_location_id, (isodow(pickup_ts) - 1) * 24 + hour(pickup_ts) AS h, count(*) AS n
+           FROM ({BRONZE_SQL}) GROUP BY 1, 2),
+x AS (SELECT pickup_location_id, h, n / CASE WHEN h // 24 IN (2, 3, 4) THEN 105 ELSE 104 END AS x FROM c),
+s AS (SELECT pickup_location_id, sum(x) / 168 AS trips_per_hour,
+             sqrt(sum(x * cos(2 * pi() * 7 * h / 168)) ^ 2 + sum(x * sin(2 * pi() * 7 * h / 168)) ^ 2) / 84 AS d,
+             sqrt(sum(x * cos(2 * pi() * h / 168)) ^ 2 + sum(x * sin(2 * pi() * h / 168)) ^ 2) / 84 AS w
+      FROM x GROUP BY 1)
+SELECT pickup_location_id, trips_per_hour, CASE WHEN d < 1e-9 THEN 0 ELSE d END AS daily_swing,
+       CASE WHEN w < 1e-9 THEN 0 ELSE w END AS weekly_swing FROM s
+"""

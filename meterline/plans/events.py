@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.operators.json_properties import find_properties, property_profile
+from meterline.operators.survival import return_quantiles, waiting_times
 from meterline.sources.storage import cut_lineage, run_folder
 from meterline.sources.tables import read_table
 
@@ -24,3 +25,12 @@ def profile_properties(spark: SparkSession, events: DataFrame, folder: str) -> D
     kept = cut_lineage(read.withColumn("props", F.when(F.col("found").isNull(), F.col("props"))))
     kept.filter(F.col("found").isNull()).select("event_type", "props").write.parquet(f"{folder}/quarantine")
     return property_profile(kept, "event_type")
+
+
+def time_to_next_event(spark: SparkSession, root: str) -> DataFrame:
+    """Hours by which 30% and 60% of users come back after each type of event, from a Weibull model.
+
+    Users who have not come back yet count as censored.
+    """
+    waits = cut_lineage(waiting_times(read_table(spark, root, "events")))
+    return return_quantiles(waits, {"hours_30": 0.3, "hours_60": 0.6})

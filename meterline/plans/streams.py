@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.functions.calendar import moment_to_wall_clock, ntz_literal, wall_clock_to_moment
 from meterline.functions.distributions import welch_test
 from meterline.operators import gold
 from meterline.operators.bronze import build_bronze
@@ -203,34 +204,51 @@ SELECT count(*) FILTER (WHERE contains(value, 'yellow_tripdata')) AS matches, co
 """
 
 
-def user_sessions(spark: SparkSession, events: DataFrame, gap: str, folder: str) -> DataFrame:
-    """Sessions of streamed ``events`` (user_id, ts), with those that expired written after each batch.
+SESSION_SCHEMA = "user_id long, session_start timestamp_ntz, session_end timestamp_ntz, duration_ms long, num_events long"
 
-    A session has expired once some event came at or after its end. Each batch
-    writes the sessions that expired since the batch before; an event that
-    arrives late can still join or extend one of them in the final result.
+
+def report_sessions(events: DataFrame, gap: str, folder: str, late: str = "0 seconds") -> list[dict]:
+    """Appends the sessions of streamed ``events`` (user_id, ts) to ``folder``/sessions as they expire.
+
+    A session expires when some event of any user comes at least ``late`` after
+    its end. It is then written once and leaves the state, which so holds open
+    sessions only. Events that come more than ``late`` and the gap after newer
+    ones are left out. Returns the progress of the latest batches.
     """
-    found = st.sessions(events, "user_id", "ts", gap)
+    moments = events.select("user_id", wall_clock_to_moment(F.col("ts")).alias("ts")).withWatermark("ts", late)
+    found = st.sessions(moments, "user_id", "ts", gap).select(
+        "user_id", *[moment_to_wall_clock(F.col(c)).alias(c) for c in ("session_start", "session_end")], "duration_ms", "num_events")
+    return run_to_end(found, f"{folder}/checkpoint", sink_path=f"{folder}/sessions")
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        before = load_state(spark, f"{folder}/horizon", batch_id - 1) or {}
-        now = df.agg(F.max("last_event").cast("string")).first()[0]
-        save_state(spark, f"{folder}/horizon", batch_id, {"seen": now})
-        expired = df.filter(F.col("session_end") <= F.lit(now).cast("timestamp_ntz"))
-        if before.get("seen"):
-            expired = expired.filter(F.col("session_end") > F.lit(before["seen"]).cast("timestamp_ntz"))
-        expired.drop("last_event").write.mode("overwrite").parquet(f"{folder}/expired/batch_id={batch_id}")
-        df.drop("last_event").write.mode("overwrite").parquet(f"{folder}/result")
-
-    run_to_end(found, f"{folder}/checkpoint", mode="complete", batch=batch)
-    return spark.read.parquet(f"{folder}/result")
+
+def user_sessions(spark: SparkSession, events: DataFrame, gap: str, folder: str, deliveries: int = 4) -> DataFrame:
+    """All sessions of the table ``events`` (user_id, ts), which arrives in the order of its times.
+
+    Each delivery lands as files and is taken up by the stream where it stopped.
+    A last event without a user, long after all others, ends the open sessions.
+    """
+    landing = f"{folder}/landing"
+    shares = [i / deliveries for i in range(1, deliveries)]
+    found = events.agg(F.max("ts"), F.percentile_approx("ts", shares)).first()
+    if found[0] is None:
+        return spark.createDataFrame([], SESSION_SCHEMA)
+    starts = [None, *sorted(set(found[1] or [])), None]
+    for start, end in zip(starts, starts[1:]):
+        part = events if start is None else events.filter(F.col("ts") > ntz_literal(start))
+        part = part if end is None else part.filter(F.col("ts") <= ntz_literal(end))
+        part.write.mode("append").parquet(landing)
+        report_sessions(stream_files(spark, landing, events.schema), gap, folder)
+    closing = spark.range(1).select(F.lit(None).cast(events.schema["user_id"].dataType).alias("user_id"),
+                                    (ntz_literal(found[0]) + F.expr(f"INTERVAL '{gap}' * 2")).alias("ts"))
+    closing.write.mode("append").parquet(landing)
+    report_sessions(stream_files(spark, landing, events.schema), gap, folder)
+    return spark.read.schema(SESSION_SCHEMA).parquet(f"{folder}/sessions").filter("user_id is not null")
 
 
 def stream_user_sessions(spark: SparkSession, root: str, gap: str = "10 hours") -> DataFrame:
     """Per-user sessions over streamed events, closed after ``gap`` without events."""
-    events = stream_table(spark, root, "events").filter(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
-    found = user_sessions(spark, events.select("user_id", "ts"), gap, run_folder(spark, "stream_user_sessions"))
-    return found.select("user_id", "session_start", "session_end", "duration_ms", "num_events")
+    events = read_table(spark, root, "events").select("user_id", "ts").dropna()
+    return user_sessions(spark, events, gap, run_folder(spark, "stream_user_sessions"))
 
 
 STREAM_USER_SESSIONS_SQL = """

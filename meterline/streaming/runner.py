@@ -42,9 +42,11 @@ def land_files(df: DataFrame, path: str, batches: int, fmt: str = "parquet", mos
 
 def run_to_end(df: DataFrame, checkpoint: str, mode: str = "append",
                batch: Callable[[DataFrame, int], None] | None = None, sink_path: str | None = None,
-               fmt: str = "parquet") -> None:
+               fmt: str = "parquet") -> list[dict]:
     """Process everything available now, then stop; rerunning resumes from ``checkpoint``.
 
+    Returns the progress of the latest batches, with the size of their state.
+
     With ``batch`` each micro-batch goes to that function (``foreachBatch``);
     otherwise rows are appended to the file sink at ``sink_path``, whose log
     makes the output exactly-once across restarts.
@@ -57,3 +59,4 @@ def run_to_end(df: DataFrame, checkpoint: str, mode: str = "append",
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return query.recentProgress

@@ -16,6 +16,8 @@ CASES = [
     (analysis.trip_column_summary, analysis.TRIP_COLUMN_SUMMARY_SQL),
     (analysis.distance_kernel_density, analysis.DISTANCE_KERNEL_DENSITY_SQL),
     (analysis.trips_not_in_holdout, analysis.TRIPS_NOT_IN_HOLDOUT_SQL),
+    (analysis.fleet_fare_distribution_test, analysis.FLEET_FARE_DISTRIBUTION_TEST_SQL),
+    (analysis.zone_pickup_rhythm, analysis.ZONE_PICKUP_RHYTHM_SQL),
 ]
 
 

@@ -65,18 +65,42 @@ def test_models_go_on_from_their_stored_state(spark, small, folder):
     assert tests.orderBy(F.desc("batch_id")).first().p_value == pytest.approx(once.p_value)
 
 
-def test_sessions_end_at_the_gap_and_are_reported_as_they_expire(spark, folder):
-    day = dt.datetime(2024, 1, 1)
-    hours = [(1, 0.0), (1, 9.0), (1, 19.0), (2, 1.0), (1, 40.0), (2, 2.0)]  # 9 to 19 is exactly the gap
-    events = spark.createDataFrame([(u, day + dt.timedelta(hours=h)) for u, h in hours], "user_id long, ts timestamp_ntz")
+DAY = dt.datetime(2024, 1, 1)
+
+
+def _events(spark, hours):
+    return spark.createDataFrame([(u, DAY + dt.timedelta(hours=h)) for u, h in hours], "user_id long, ts timestamp_ntz")
+
+
+def _sessions(rows):
+    return sorted((r.user_id, (r.session_start - DAY).total_seconds() / 3600, r.num_events) for r in rows)
+
+
+def test_sessions_are_reported_once_when_they_expire(spark, folder):
+    events = _events(spark, [(1, 0.0), (1, 9.0), (1, 19.0), (2, 1.0), (1, 40.0), (2, 2.0)])  # 9 to 19 is exactly the gap
+    reported = []
     for some in (events.filter("ts < '2024-01-01 20:00'"), events.filter("ts >= '2024-01-01 20:00'")):
         some.coalesce(1).write.mode("append").parquet(f"{folder}/in")
-        stream = stream_files(spark, f"{folder}/in", events.schema)
-        found = streams.user_sessions(spark, stream, "10 hours", f"{folder}/job")
-    got = sorted((r.user_id, (r.session_start - day).total_seconds() / 3600, r.num_events) for r in found.collect())
-    assert got == [(1, 0.0, 2), (1, 19.0, 1), (1, 40.0, 1), (2, 1.0, 2)]
-    expired = spark.read.parquet(f"{folder}/job/expired").collect()
-    assert sorted((r.batch_id, r.user_id, r.num_events) for r in expired) == [(0, 1, 2), (0, 2, 2), (1, 1, 1)]
+        streams.report_sessions(stream_files(spark, f"{folder}/in", events.schema), "10 hours", f"{folder}/job")
+        reported.append(_sessions(spark.read.parquet(f"{folder}/job/sessions").collect()))
+    assert reported == [[(1, 0.0, 2), (2, 1.0, 2)], [(1, 0.0, 2), (1, 19.0, 1), (2, 1.0, 2)]]
+    whole = streams.user_sessions(spark, events, "10 hours", f"{folder}/whole")
+    assert _sessions(whole.collect()) == [(1, 0.0, 2), (1, 19.0, 1), (1, 40.0, 1), (2, 1.0, 2)]
+
+
+def test_finished_sessions_leave_the_state(spark, folder):
+    held = []
+    for day in range(8):  # forty new users a day, who never come back
+        _events(spark, [(100 * day + u, 24.0 * day + u / 10) for u in range(40)]).coalesce(1).write.mode("append").parquet(f"{folder}/in")
+        progress = streams.report_sessions(stream_files(spark, f"{folder}/in", "user_id long, ts timestamp_ntz"), "10 hours",
+                                           f"{folder}/job")
+        held.append(progress[-1]["stateOperators"][0]["numRowsTotal"])
+    assert max(held) == 40
+    assert spark.read.parquet(f"{folder}/job/sessions").distinct().count() == 7 * 40
+
+
+def test_no_events_give_no_sessions(spark, folder):
+    assert streams.user_sessions(spark, _events(spark, [(1, 0.0)]).limit(0), "10 hours", folder).count() == 0
 
 
 def test_p_values_match_known_quantiles(spark):
