@@ -3,11 +3,14 @@ embeddings, recommendations, frequent patterns and similarity joins."""
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.operators import models, similarity
 from meterline.operators.joins import bounded_broadcast
+from meterline.operators.neighbors import nearest_neighbors
+from meterline.operators.ranking import ranking_quality
 from meterline.operators.text import word_sets
 from meterline.plans.trips import BRONZE_SQL, load_bronze
 from meterline.sources.storage import cut_lineage, run_folder
@@ -26,6 +29,23 @@ def classify_card_payment_linear(spark: SparkSession, root: str) -> DataFrame:
     return _quality_rows(spark, [(n, auc, acc)], "test_rows bigint, auc double, accuracy double")
 
 
+def calibrate_card_payment(spark: SparkSession, root: str) -> DataFrame:
+    """The card classifier's score of every held-out trip, and the probability that a monotone fit makes of it."""
+    bronze = load_bronze(spark, root, keep=("payment_type",))
+    train, test = models.split(models.payment_rows(bronze, ("taxi_type", "pickup_ts")), drawn_by=models.PAYMENT_ROW)
+    if train.isEmpty():
+        return spark.createDataFrame([], CALIBRATED_SCHEMA)
+    model = models.linear_classifier().fit(train)
+    score = vector_to_array("probability")[1].alias("raw_score")
+    calibrated = models.calibrate(model.transform(train).select("label", score),
+                                  model.transform(test).select("taxi_type", "pickup_ts", "label", score), "raw_score", "label")
+    return calibrated.select("taxi_type", "pickup_ts", F.col("label").cast("int"), "raw_score",
+                             F.col("calibrated").alias("card_probability"))
+
+
+CALIBRATED_SCHEMA = "taxi_type string, pickup_ts timestamp_ntz, label int, raw_score double, card_probability double"
+
+
 def classify_card_payment_trees(spark: SparkSession, root: str) -> DataFrame:
     """Card versus cash with a tree, a forest and boosted trees; held-out AUC and accuracy each."""
     train, test = models.split(models.payment_rows(load_bronze(spark, root, keep=("payment_type",))))
@@ -101,15 +121,58 @@ def word_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return models.document_vectors(read_table(spark, root, "documents"))
 
 
+def _purchases(spark: SparkSession, root: str) -> DataFrame:
+    """(customer, part, order, day) of every line item whose order is known."""
+    orders = read_table(spark, root, "orders").select("o_orderkey", "o_custkey", "o_orderdate")
+    lines = read_table(spark, root, "lineitem").select("l_orderkey", "l_partkey")
+    return (lines.join(orders, lines.l_orderkey == orders.o_orderkey)
+            .filter(F.col("o_custkey").isNotNull() & F.col("l_partkey").isNotNull())
+            .select(F.col("o_custkey").cast("int").alias("customer"), F.col("l_partkey").cast("int").alias("part"),
+                    F.col("o_orderkey").alias("order"), F.col("o_orderdate").alias("day")))
+
+
+def _purchase_counts(purchases: DataFrame) -> DataFrame:
+    return purchases.groupBy("customer", "part").agg(F.count(F.lit(1)).cast("float").alias("purchases"))
+
+
 def recommend_parts(spark: SparkSession, root: str) -> DataFrame:
     """Top ten parts per customer from factorised customer-part purchase counts."""
-    orders = read_table(spark, root, "orders").select("o_orderkey", "o_custkey")
-    lines = read_table(spark, root, "lineitem").select("l_orderkey", "l_partkey")
-    ratings = (lines.join(orders, lines.l_orderkey == orders.o_orderkey)
-               .filter(F.col("o_custkey").isNotNull() & F.col("l_partkey").isNotNull())
-               .groupBy(F.col("o_custkey").cast("int").alias("customer"), F.col("l_partkey").cast("int").alias("part"))
-               .agg(F.count(F.lit(1)).cast("float").alias("purchases")))
-    return models.recommendations(ratings, 10)
+    return models.recommendations(_purchase_counts(_purchases(spark, root)), 10)
+
+
+def evaluate_part_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Recommended parts, and the parts bought most, against each customer's latest order, which neither has seen."""
+    return judge_recommendations(_purchases(spark, root))
+
+
+def judge_recommendations(purchases: DataFrame, cuts: tuple[int, ...] = (1, 3, 5)) -> DataFrame:
+    """(k, customers, precision and ndcg of both lists) from ``purchases`` (customer, part, order, day).
+
+    The latest order of every customer with more than one is held out; all other orders are learned from.
+    """
+    spark = purchases.sparkSession
+    purchases = cut_lineage(purchases.filter(F.col("day").isNotNull()))
+    latest = purchases.groupBy("customer").agg(F.max(F.struct("day", "order"))["order"].alias("latest"),
+                                               (F.min("order") < F.max("order")).alias("has_others"))
+    marked = purchases.join(latest, "customer").withColumn("held_out", F.col("has_others") & (F.col("order") == F.col("latest")))
+    relevant = cut_lineage(marked.filter("held_out").select("customer", "part").distinct())
+    learned = cut_lineage(marked.filter("not held_out").select("customer", "part", "order"))
+    most = max(cuts)
+    bought = (learned.distinct().groupBy("part").agg(F.count(F.lit(1)).alias("n"))
+              .orderBy(F.desc("n"), "part").limit(most).select("part").collect())
+    popular = spark.createDataFrame([(r["part"], i) for i, r in enumerate(bought, 1)], "part int, rank int")
+    customers = relevant.select("customer").distinct().count()
+    if not customers:
+        return _quality_rows(spark, [(k, 0, None, None, None, None) for k in cuts], RECOMMENDATION_SCHEMA)
+    suggested = models.recommendations(_purchase_counts(learned), most)
+    plain = ranking_quality(relevant, popular, "customer", "part", list(cuts), for_all=True)
+    model = ranking_quality(relevant, suggested, "customer", "part", list(cuts))
+    return _quality_rows(spark, [(k, customers, plain[k][0], model[k][0], plain[k][1], model[k][1]) for k in cuts],
+                         RECOMMENDATION_SCHEMA)
+
+
+RECOMMENDATION_SCHEMA = ("k int, customers bigint, popular_precision double, model_precision double, popular_ndcg double, "
+                         "model_ndcg double")
 
 
 def frequent_part_sets(spark: SparkSession, root: str, min_baskets: int = 3) -> DataFrame:
@@ -152,6 +215,19 @@ def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
         F.col("left_id").alias("doc_id"), F.col("right_id").alias("item_id"), "distance")
 
 
+def _whole_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """(id, v) of the embeddings with 64 finite values."""
+    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return read_table(spark, root, "embeddings").filter((F.size("embedding") == 64) & usable).select(
+        F.col("vec_id").alias("id"), F.col("embedding").alias("v"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The two nearest neighbours of every embedding vector."""
+    return nearest_neighbors(_whole_vectors(spark, root), 2).select(
+        F.col("id").alias("vec_id"), "rank", F.col("neighbor").alias("neighbor_id"), "distance")
+
+
 def embedding_near_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of embedding vectors within the 0.1% quantile of all pairwise distances."""
     emb = read_table(spark, root, "embeddings")
