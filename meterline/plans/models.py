@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.operators import models, similarity
+from meterline.operators.cooccurrence import similar_items
 from meterline.operators.joins import bounded_broadcast
 from meterline.operators.neighbors import nearest_neighbors
 from meterline.operators.ranking import ranking_quality
@@ -182,6 +183,21 @@ def frequent_part_sets(spark: SparkSession, root: str, min_baskets: int = 3) ->
     return models.frequent_itemsets(baskets, min_baskets, baskets.count())
 
 
+def similar_parts(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of parts whose orders are alike by at least 0.1 (cosine)."""
+    pairs = similar_items(read_table(spark, root, "lineitem"), "l_orderkey", "l_partkey", 0.1)
+    return pairs.select(F.col("a").alias("part_a"), F.col("b").alias("part_b"), "similarity")
+
+
+SIMILAR_PARTS_SQL = """
+WITH p AS (SELECT DISTINCT l_orderkey AS o, l_partkey AS p FROM lineitem WHERE l_partkey IS NOT NULL),
+n AS (SELECT p, count(*) AS n FROM p GROUP BY 1),
+c AS (SELECT a.p AS a, b.p AS b, count(*) AS shared FROM p a JOIN p b ON a.o = b.o AND a.p < b.p GROUP BY 1, 2)
+SELECT a AS part_a, b AS part_b, shared / sqrt(x.n * y.n) AS similarity
+FROM c JOIN n x ON x.p = a JOIN n y ON y.p = b WHERE shared / sqrt(x.n * y.n) >= 0.1
+"""
+
+
 def brand_association_rules(spark: SparkSession, root: str) -> DataFrame:
     """Rules of the form 'orders with these brands also hold that brand', from 1% support and 15% confidence.
 

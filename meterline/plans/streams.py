@@ -15,6 +15,7 @@ from meterline.functions.distributions import welch_test
 from meterline.operators import gold
 from meterline.operators.bronze import build_bronze
 from meterline.operators.joins import bounded_broadcast
+from meterline.operators.models import PAYMENT_FEATURES, payment_rows
 from meterline.plans.gold import AVG_COST_BY_PICKUP_LOCATION_SQL, MONTHLY_LONGEST_TRIP_SQL, TRIPS_PER_MONTH_SQL
 from meterline.plans.logs import PARSED_ACCESS_LINES_SQL
 from meterline.plans.text import DOCUMENT_WORD_COUNT_SQL
@@ -26,7 +27,7 @@ from meterline.sources.tables import read_table
 from meterline.sources.trips import FLEETS
 from meterline.streaming import transforms as st
 from meterline.streaming.online import (kmeans_update, least_squares_solution, least_squares_update, load_state,
-                                        save_state)
+                                        logistic_batch, save_state)
 from meterline.streaming.runner import land_files, run_to_end, stream_files, stream_table
 
 log = logging.getLogger(__name__)
@@ -434,6 +435,53 @@ def stream_online_fare_regression(spark: SparkSession, root: str) -> DataFrame:
     return fare_line(spark, _bronze_stream(spark, root, files_per_batch=1), run_folder(spark, "stream_online_fare_regression"))
 
 
+def payment_predictions(spark: SparkSession, trips: DataFrame, folder: str, memory: float = 0.5) -> DataFrame:
+    """(taxi_type, scored_rows, card_share, accuracy) of card payments predicted for streamed ``trips``.
+
+    Each batch is scored with what earlier ones taught, and then learned from
+    by one Newton step, so features need no scaling. Its curvature counts
+    earlier batches by ``memory`` to the power of their age: those at the start
+    were taken with poor weights. Weights and curvature are stored per batch,
+    so a restart goes on from them and a repeated batch counts once. Distances and money enter by their inverse
+    hyperbolic sine, close to a logarithm, so that extreme trips do not rule the weights.
+    """
+    features = [F.asinh(f).alias(f) for f in PAYMENT_FEATURES]
+    size = len(features) + 1
+    start = {"w": [0.0] * size, "h": np.eye(size).tolist()}
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        state = load_state(spark, f"{folder}/weights", batch_id - 1) or start
+        weights, curvature = np.array(state["w"]), np.array(state["h"])
+        scored, gradient, more = logistic_batch(weights, payment_rows(df, ("taxi_type",)).select("taxi_type", "label", *features),
+                                                PAYMENT_FEATURES, "label", "taxi_type")
+        curvature = memory * curvature + more
+        weights += np.linalg.solve(curvature, gradient)
+        rows = [(name, *counts) for name, counts in scored.items()]
+        spark.createDataFrame(rows, "taxi_type string, n long, ones long, right long").write.mode("overwrite").parquet(
+            f"{folder}/scores/batch_id={batch_id}")
+        save_state(spark, f"{folder}/weights", batch_id, {"w": weights.tolist(), "h": curvature.tolist()})
+
+    run_to_end(trips, f"{folder}/checkpoint", batch=batch)
+    scores = spark.read.schema("taxi_type string, n long, ones long, right long, batch_id long").parquet(f"{folder}/scores")
+    n = F.sum("n")
+    return scores.groupBy("taxi_type").agg(n.alias("scored_rows"), (F.sum("ones") / n).alias("card_share"),
+                                           (F.sum("right") / n).alias("accuracy"))
+
+
+def stream_card_payment_prediction(spark: SparkSession, root: str, batches: int = 12) -> DataFrame:
+    """Card or cash predicted for arriving trips by a logistic model that keeps learning from the stream.
+
+    Both fleets' tables are first landed as files that arrive in about ``batches`` turns.
+    """
+    folder = run_folder(spark, "stream_card_payment_prediction")
+    streams = {}
+    for fleet in FLEETS:
+        raw, landing = read_table(spark, root, fleet.file_stem()), f"{folder}/landing/{fleet.name}"
+        turn = land_files(raw, landing, batches)
+        streams[fleet.name] = stream_files(spark, landing, raw.schema, files_per_batch=turn)
+    return payment_predictions(spark, build_bronze(streams, keep=("payment_type",)), folder)
+
+
 def kafka_lines(spark: SparkSession, servers: str, topics: str) -> DataFrame:
     """Values of Kafka topics as text lines (needs the Kafka connector on the classpath)."""
     raw = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topics).load()

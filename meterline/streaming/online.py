@@ -1,4 +1,4 @@
-"""Online models updated batch by batch: streaming k-means with forgetting and least squares.
+"""Online models updated batch by batch: streaming k-means with forgetting, least squares and logistic regression.
 
 Each batch reduces its points to per-cluster (or per-model) sums with one
 aggregate; only those few numbers reach the driver, where the model state
@@ -48,6 +48,28 @@ def least_squares_solution(state: np.ndarray) -> tuple[float, float]:
     return float((sy - slope * sx) / n) if n else 0.0, float(slope)
 
 
+def logistic_batch(weights: np.ndarray, batch: DataFrame, features: list[str], label: str,
+                   group: str) -> tuple[dict, np.ndarray, np.ndarray]:
+    """One pass over a batch with a logistic model as it stands.
+
+    ``weights`` are the intercept and one weight per feature. Returns per
+    ``group`` its (rows, rows of label 1, rows predicted right at probability
+    0.5), and the gradient and curvature of the whole batch's likelihood, from
+    which the model learns next.
+    """
+    xs = [F.lit(1.0), *[F.col(f) for f in features]]
+    chance = 1 / (1 + F.exp(-sum((float(w) * x for w, x in zip(weights, xs)), F.lit(0.0))))
+    scored = batch.withColumn("_p", chance)
+    p, y, size = F.col("_p"), F.col(label), range(len(xs))
+    rows = scored.groupBy(group).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(y == 1).alias("ones"), F.count_if((p >= 0.5) == (y == 1)).alias("right"),
+        F.array(*[F.sum((y - p) * xs[i]) for i in size]).alias("gradient"),
+        F.array(*[F.sum(p * (1 - p) * xs[i] * xs[j]) for i in size for j in size]).alias("curvature")).collect()  # one per group
+    gradient = sum((np.array(r["gradient"]) for r in rows), np.zeros(len(xs)))
+    curvature = sum((np.array(r["curvature"]).reshape(len(xs), -1) for r in rows), np.zeros((len(xs), len(xs))))
+    return {r[group]: (r["n"], r["ones"], r["right"]) for r in rows}, gradient, curvature
+
+
 def load_state(spark, path: str, batch_id: int) -> dict | None:
     """What ``save_state`` stored for this batch; None for the time before the first one."""
     if batch_id < 0:

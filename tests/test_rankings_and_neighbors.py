@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterline.operators import neighbors
+from meterline.operators.cooccurrence import similar_items
 from meterline.operators.ranking import ranking_quality
 from meterline.plans import models
-from tests.oracle import duck
+from tests.oracle import assert_matches_sql, duck
 
 
 def _quality(relevant, suggested, k):
@@ -114,3 +115,25 @@ def test_calibration_of_no_trips(spark, medium, tmp_path):
     for name in ("yellow_trips", "green_trips"):
         spark.read.parquet(f"{medium}/{name}.parquet").filter(F.lit(False)).write.parquet(f"{tmp_path}/{name}.parquet")
     assert models.calibrate_card_payment(spark, str(tmp_path)).count() == 0
+
+
+def test_similar_items_within_the_error_bound(spark):
+    """Common items are sampled here, as ``shared`` is small; 400 sampled baskets are 20% off in one case of 16,000."""
+    rng = np.random.default_rng(3)
+    often = np.array([0.5] * 6 + [0.02] * 10)
+    held = rng.random((20_000, 16)) < often
+    held[:, 1] |= held[:, 0] & (rng.random(20_000) < 0.8)
+    held[:, 12] = held[:, 11]
+    rows = [(int(b), int(i)) for b, i in zip(*held.nonzero())]
+    table = spark.createDataFrame(rows + rows[:500] + [(1, None), (None, 1)], "basket long, item long")
+    got = {(r["a"], r["b"]): r["similarity"] for r in similar_items(table, "basket", "item", 0.4, shared=400).collect()}
+    sizes = held.sum(0)
+    exact = {(a, b): (held[:, a] & held[:, b]).sum() / math.sqrt(sizes[a] * sizes[b]) for a in range(16) for b in range(a + 1, 16)}
+    assert all(abs(s / exact[p] - 1) <= 0.2 for p, s in got.items())
+    assert {p for p, s in exact.items() if s >= 0.5} <= set(got) and got[11, 12] == 1.0
+    assert any(abs(s - exact[p]) > 1e-9 for p, s in got.items())  # some were sampled
+
+
+def test_similar_parts_match_sql(spark, small, odd):
+    for root in (small, odd):
+        assert_matches_sql(models.similar_parts(spark, root), root, models.SIMILAR_PARTS_SQL)

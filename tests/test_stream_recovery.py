@@ -8,7 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterline.functions.distributions import student_t_two_sided, welch_test
+from meterline.operators.bronze import build_bronze
+from meterline.operators.models import payment_rows
 from meterline.plans import streams
+from meterline.plans.trips import load_bronze
 from meterline.sources.trips import FLEETS
 from meterline.streaming.runner import stream_files
 
@@ -23,7 +26,6 @@ def _land(df, path, part):
 
 
 def _bronze(spark, small, folder, part):
-    from meterline.operators.bronze import build_bronze
     found = {}
     for fleet in FLEETS:
         raw = spark.read.parquet(f"{small}/{fleet.file_stem()}.parquet")
@@ -65,6 +67,23 @@ def test_models_go_on_from_their_stored_state(spark, small, folder):
     assert tests.orderBy(F.desc("batch_id")).first().p_value == pytest.approx(once.p_value)
 
 
+def test_payment_model_keeps_learning_over_restarts(spark, medium, folder):
+    trips = 0
+    for part in range(12):
+        found = {}
+        for fleet in FLEETS:
+            raw = spark.read.parquet(f"{medium}/{fleet.file_stem()}.parquet")
+            mine = raw.filter(F.pmod(F.xxhash64(*raw.columns), F.lit(12)) == part)
+            mine.coalesce(1).write.mode("append").parquet(f"{folder}/{fleet.name}")
+            found[fleet.name] = stream_files(spark, f"{folder}/{fleet.name}", raw.schema)
+        scores = streams.payment_predictions(spark, build_bronze(found, keep=("payment_type",)), f"{folder}/job").collect()
+        assert sum(r["scored_rows"] for r in scores) > trips
+        trips = sum(r["scored_rows"] for r in scores)
+    assert trips == payment_rows(load_bronze(spark, medium, keep=("payment_type",))).count()
+    share = lambda column: sum(r["scored_rows"] * r[column] for r in scores) / trips
+    assert share("accuracy") > share("card_share") + 0.1
+
+
 DAY = dt.datetime(2024, 1, 1)
 
 
