@@ -34,7 +34,7 @@ def trips_per_borough_month(bronze: DataFrame, zones: DataFrame) -> DataFrame:
 def daily_trip_summary(bronze: DataFrame) -> DataFrame:
     """Per pickup date and fleet: trips, mean distance and mean total amount."""
     return bronze.groupBy(F.to_date("pickup_ts").alias("pickup_date"), "taxi_type").agg(
-        _count(), exact_mean(F.col("trip_distance")).alias("avg_distance"),
+        _count(), F.avg("trip_distance").alias("avg_distance"),
         exact_mean(F.col("total_amount")).alias("avg_total"))
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.calendar import minutes_between
-from meterline.functions.money import exact_mean
 
 
 def frequency_index(df: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:
@@ -60,7 +59,7 @@ def column_stats(df: DataFrame, columns: list[str]) -> dict[str, tuple[float | N
     """(mean, sample standard deviation) of each column over its non-NULL values, one pass."""
     aggs = []
     for c in columns:
-        aggs += [exact_mean(F.col(c)).alias(f"{c}__mean"), F.stddev_samp(c).alias(f"{c}__sd")]
+        aggs += [F.avg(c).alias(f"{c}__mean"), F.stddev_samp(c).alias(f"{c}__sd")]
     row = df.agg(*aggs).first()
     return {c: (row[f"{c}__mean"], row[f"{c}__sd"]) for c in columns}
 
@@ -80,7 +79,7 @@ def standardize(df: DataFrame, columns: dict[str, str], keep: list[str]) -> Data
 
 def impute_means(df: DataFrame, columns: list[str], keep: list[str]) -> DataFrame:
     """Replace NULLs in ``columns`` (as double) by the column's mean over non-NULL values."""
-    row = df.agg(*[exact_mean(F.col(c).cast("double")).alias(c) for c in columns]).first()
+    row = df.agg(*[F.avg(c).alias(c) for c in columns]).first()
     return df.select(*keep, *[F.coalesce(F.col(c).cast("double"), F.lit(row[c]).cast("double")).alias(c)
                               for c in columns])
 

@@ -21,19 +21,19 @@ def _flatten(value: dict, prefix: str, into: dict[str, float | None]) -> None:
         if isinstance(inner, dict):
             _flatten(inner, f"{prefix}{name}.", into)
         elif inner is not None:
-            is_number = isinstance(inner, (int, float)) and not isinstance(inner, bool)
-            into[prefix + name] = float(inner) if is_number else None
+            path = (prefix + name).encode("utf-16", "surrogatepass").decode("utf-16", "replace")  # lone halves of a character
+            into[path] = inner if isinstance(inner, float) else None
 
 
 def properties(text: str | None) -> list[dict] | None:
     """Path and, for numbers, value of every property of a JSON object; None if ``text`` holds no object."""
     found: dict[str, float | None] = {}
     try:
-        value = json.loads(text or "", parse_constant=_refuse)
+        value = json.loads(text or "", parse_int=float, parse_constant=_refuse)  # too large a number becomes infinite
         if not isinstance(value, dict):
             return None
         _flatten(value, "", found)
-    except (ValueError, OverflowError, RecursionError):
+    except (ValueError, RecursionError):
         return None
     return [{"path": path, "number": number} for path, number in found.items()]
 

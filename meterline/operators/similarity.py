@@ -51,8 +51,8 @@ def euclidean_self_join(vectors: DataFrame, radius: float, tables: int = 8, buck
     return cand.filter(F.col("a") < F.col("b")).dropDuplicates(["a", "b"])
 
 
-def pairwise_distance_quantile(vectors: DataFrame, q: float, dim: int, max_rounds: int = 30) -> float:
-    """The ``q`` quantile (linear interpolation) of all pairwise Euclidean distances, for small ``q``.
+def pairwise_distance_quantile(vectors: DataFrame, q: float, dim: int, max_rounds: int = 30) -> float | None:
+    """The ``q`` quantile (linear interpolation) of all pairwise Euclidean distances, for small ``q``; None without pairs.
 
     Only the smallest distances matter for a small quantile, so LSH self-joins
     with a growing radius (starting from a tenth of the typical distance,
@@ -62,6 +62,8 @@ def pairwise_distance_quantile(vectors: DataFrame, q: float, dim: int, max_round
     """
     n = vectors.count()
     pairs = n * (n - 1) // 2
+    if not pairs:
+        return None
     pos = q * (pairs - 1)
     lo = int(math.floor(pos))
     frac = pos - lo

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.distributions import kolmogorov_tail
-from meterline.functions.money import exact_mean, exact_sum
 from meterline.operators.joins import bounded_broadcast
 from meterline.operators.ordering import running_totals
 from meterline.sources.storage import cut_lineage
@@ -47,10 +46,10 @@ def measure_summary(df: DataFrame, group: str, measures: list[str]) -> DataFrame
     values = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("v")) for m in measures])
     long = df.select(group, F.inline(values))
     return (long.filter(F.col("v").isNotNull()).groupBy(group, "measure").agg(
-        F.count("v").alias("n"), exact_mean(F.col("v")).alias("mean"),
+        F.count("v").alias("n"), F.avg("v").alias("mean"),
         F.when(F.count("v") >= 2, F.var_samp("v")).alias("variance"), F.min("v").alias("min"),
         F.max("v").alias("max"), F.count(F.when(F.col("v") != 0, 1)).alias("num_nonzero"),
-        exact_sum(F.abs(F.col("v"))).alias("l1")))
+        F.sum(F.abs("v")).alias("l1")))
 
 
 def average_ranks(df: DataFrame, column: str, rank_column: str) -> DataFrame:
@@ -145,8 +144,8 @@ def column_cosine(gram: DataFrame) -> DataFrame:
     return pairs.select("i", "j", F.when(denom > 0, F.col("g") / denom).alias("similarity"))
 
 
-def covariance_matrix(gram: DataFrame, dim: int) -> np.ndarray:
-    """Sample covariance (n-1) from a Gram matrix: a d x d array on the driver."""
+def covariance_matrix(gram: DataFrame, dim: int) -> np.ndarray | None:
+    """Sample covariance (n-1) from a Gram matrix: a d x d array on the driver; None for fewer than two vectors."""
     rows = gram.select("i", "j", "g", "s_i", "n").collect()  # exactly dim * dim rows
     g = np.zeros((dim, dim))
     s = np.zeros(dim)
@@ -156,6 +155,8 @@ def covariance_matrix(gram: DataFrame, dim: int) -> np.ndarray:
         if r.j == 0:
             s[r.i] = r.s_i
         n = r.n
+    if n < 2:
+        return None
     mean = s / n
     return (g - n * np.outer(mean, mean)) / (n - 1)
 

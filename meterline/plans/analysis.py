@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from meterline.operators import features, rhythm, sampling, statistics
 from meterline.operators.bronze import FIRST_YEAR, LAST_YEAR
-from meterline.plans.trips import BRONZE_SQL, EXACT_MEAN_SQL, EXACT_SUM_SQL, load_bronze
+from meterline.plans.trips import BRONZE_SQL, load_bronze
 from meterline.sources.storage import run_folder
 from meterline.sources.tables import read_table
 
@@ -55,8 +55,8 @@ def standardize_trip_measures(spark: SparkSession, root: str) -> DataFrame:
 
 STANDARDIZE_TRIP_MEASURES_SQL = f"""
 WITH bronze AS ({BRONZE_SQL}),
-s AS (SELECT {EXACT_MEAN_SQL.format(c='trip_distance')} AS md, stddev_samp(trip_distance) AS sd_d,
-             {EXACT_MEAN_SQL.format(c='total_amount')} AS mt, stddev_samp(total_amount) AS sd_t FROM bronze)
+s AS (SELECT avg(trip_distance) AS md, stddev_samp(trip_distance) AS sd_d,
+             avg(total_amount) AS mt, stddev_samp(total_amount) AS sd_t FROM bronze)
 SELECT taxi_type, pickup_ts, (trip_distance - md) / sd_d AS distance_z, (total_amount - mt) / sd_t AS total_z
 FROM bronze, s
 """
@@ -70,8 +70,8 @@ def impute_trip_measures(spark: SparkSession, root: str) -> DataFrame:
 
 IMPUTE_TRIP_MEASURES_SQL = f"""
 WITH bronze AS ({BRONZE_SQL}),
-s AS (SELECT {EXACT_MEAN_SQL.format(c='trip_distance')} AS md, {EXACT_MEAN_SQL.format(c='total_amount')} AS mt,
-             {EXACT_MEAN_SQL.format(c='CAST(passenger_count AS DOUBLE)')} AS mp FROM bronze)
+s AS (SELECT avg(trip_distance) AS md, avg(total_amount) AS mt,
+             avg(passenger_count) AS mp FROM bronze)
 SELECT taxi_type, pickup_ts, coalesce(trip_distance, md) AS trip_distance, coalesce(total_amount, mt) AS total_amount,
        coalesce(CAST(passenger_count AS DOUBLE), mp) AS passenger_count
 FROM bronze, s
@@ -144,9 +144,9 @@ TRIP_COLUMN_SUMMARY_SQL = f"""
 WITH bronze AS ({BRONZE_SQL}),
 v AS (SELECT taxi_type, 'trip_distance' AS measure, trip_distance AS v FROM bronze
       UNION ALL SELECT taxi_type, 'total_amount', total_amount FROM bronze)
-SELECT taxi_type, measure, count(v) AS n, {EXACT_MEAN_SQL.format(c='v')} AS mean,
+SELECT taxi_type, measure, count(v) AS n, avg(v) AS mean,
        CASE WHEN count(v) >= 2 THEN var_samp(v) END AS variance, min(v) AS min, max(v) AS max,
-       count(*) FILTER (WHERE v <> 0) AS num_nonzero, {EXACT_SUM_SQL.format(c='abs(v)')} AS l1
+       count(*) FILTER (WHERE v <> 0) AS num_nonzero, sum(abs(v)) AS l1
 FROM v WHERE v IS NOT NULL GROUP BY 1, 2
 """
 
@@ -186,6 +186,8 @@ def embedding_pca_variance(spark: SparkSession, root: str, k: int = 3) -> DataFr
     """Eigenvalues of the embedding covariance and their share of its trace, top k components."""
     gram = statistics.gram_matrix(_complete_embeddings(spark, root), "embedding", EMBEDDING_DIM)
     cov = statistics.covariance_matrix(gram, EMBEDDING_DIM)
+    if cov is None:
+        return spark.createDataFrame([], "component int, eigenvalue double, explained double")
     eig = np.sort(np.linalg.eigvalsh(cov))[::-1][:k]
     trace = float(np.trace(cov))
     rows = [(i + 1, float(v), float(v) / trace) for i, v in enumerate(eig)]

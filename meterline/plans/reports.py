@@ -101,7 +101,7 @@ def daily_trip_summary(spark: SparkSession, root: str) -> DataFrame:
 DAILY_TRIP_SUMMARY_SQL = f"""
 WITH bronze AS ({BRONZE_SQL})
 SELECT CAST(pickup_ts AS DATE) AS pickup_date, taxi_type, count(*) AS trips_count,
-       {EXACT_MEAN_SQL.format(c='trip_distance')} AS avg_distance,
+       avg(trip_distance) AS avg_distance,
        {EXACT_MEAN_SQL.format(c='total_amount')} AS avg_total
 FROM bronze GROUP BY 1, 2
 """
@@ -282,7 +282,7 @@ def trips_by_fleet_file_sql(spark: SparkSession, root: str) -> DataFrame:
 TRIPS_BY_FLEET_FILE_SQL_SQL = f"""
 WITH bronze AS ({BRONZE_SQL})
 SELECT taxi_type, pickup_year, pickup_quarter, count(*) AS trips_count,
-       {EXACT_MEAN_SQL.format(c='trip_distance')} AS avg_distance
+       avg(trip_distance) AS avg_distance
 FROM bronze GROUP BY 1, 2, 3
 """
 

@@ -21,7 +21,7 @@ from meterline.plans.logs import PARSED_ACCESS_LINES_SQL
 from meterline.plans.text import DOCUMENT_WORD_COUNT_SQL
 from meterline.plans.trips import BRONZE_SQL
 from meterline.sources.access_log import parsed_rows
-from meterline.sources.files import overwrite_partitions
+from meterline.sources.files import overwrite_partitions, read_with_schema
 from meterline.sources.storage import cut_lineage, run_folder
 from meterline.sources.tables import read_table
 from meterline.sources.trips import FLEETS
@@ -278,12 +278,12 @@ def fleet_ab_test(spark: SparkSession, trips: DataFrame, folder: str, level: flo
 
     def batch(df: DataFrame, batch_id: int) -> None:
         rows = {r.taxi_type: r for r in df.collect()}  # one row per fleet
-        if "yellow" not in rows or "green" not in rows:
-            return
-        y, g = rows["yellow"], rows["green"]
-        t, dof, p = welch_test(spark, y.n, y.mean, y["var"] or 0.0, g.n, g.mean, g["var"] or 0.0)
-        found = (y.n, g.n, y.mean, g.mean, y["var"], g["var"], t, dof, p, None if p is None else p < level)
-        spark.createDataFrame([found], AB_SCHEMA).write.mode("overwrite").parquet(f"{folder}/tests/batch_id={batch_id}")
+        found = []
+        if "yellow" in rows and "green" in rows:
+            y, g = rows["yellow"], rows["green"]
+            t, dof, p = welch_test(spark, y.n, y.mean, y["var"] or 0.0, g.n, g.mean, g["var"] or 0.0)
+            found = [(y.n, g.n, y.mean, g.mean, y["var"], g["var"], t, dof, p, None if p is None else p < level)]
+        spark.createDataFrame(found, AB_SCHEMA).write.mode("overwrite").parquet(f"{folder}/tests/batch_id={batch_id}")
 
     run_to_end(moments, f"{folder}/checkpoint", mode="complete", batch=batch)
     return spark.read.schema(f"{AB_SCHEMA}, batch_id bigint").parquet(f"{folder}/tests")
@@ -564,23 +564,29 @@ GOLD_TABLES = {
 def keep_gold(spark: SparkSession, trips: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Keeps the three gold tables in ``folder`` current with streamed bronze ``trips``, and returns them.
 
-    Each batch stores its partial sums per month under its batch id, which a
-    repeated attempt replaces. Then it rewrites the gold rows of the months
-    that it touched from all partial sums of these months, and no others.
+    Each batch adds its own sums to the latest stored ones of the months that
+    it touches, and rewrites the gold rows of these months and no others. Sums
+    are stored by month and batch: a batch reads one version of each touched
+    month, and a repeated attempt starts from the same one and replaces its own.
     """
-    month = ["pickup_year", "pickup_month"]
+    month, sums = ["pickup_year", "pickup_month"], f"{folder}/sums"
+    schema = gold.shared_rollup(trips, keep_cents=True).schema
+    empty = spark.createDataFrame([], schema)
+    empty.withColumn("batch", F.lit(0)).write.mode("append").partitionBy(*month, "batch").parquet(sums)  # makes the folder
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        own = f"{folder}/parts/batch_id={batch_id}"
-        gold.shared_rollup(df, keep_cents=True).write.mode("overwrite").parquet(own)
-        touched = F.broadcast(spark.read.parquet(own).select(*month).distinct())  # one row per month
-        parts = spark.read.parquet(f"{folder}/parts").filter(F.col("batch_id") <= batch_id)
-        sums = cut_lineage(parts.join(touched, month, "left_semi"))
+        own = cut_lineage(gold.shared_rollup(df, keep_cents=True))
+        held = spark.read.schema(f"{empty.schema.toDDL()}, batch int").parquet(sums).filter(F.col("batch") < batch_id)
+        touched = own.select(*month).distinct()
+        latest = held.join(F.broadcast(touched), month, "left_semi").groupBy(*month).agg(F.max("batch").alias("batch"))
+        before = held.join(F.broadcast(latest), [*month, "batch"]).select(own.columns)  # one row per month is broadcast
+        merged = cut_lineage(gold.merge_rollups(own.unionByName(before)))
+        overwrite_partitions(merged.withColumn("batch", F.lit(batch_id)), sums, [*month, "batch"])
         for name, (derive, _) in GOLD_TABLES.items():
-            overwrite_partitions(derive(sums), f"{folder}/gold/{name}", month)
+            overwrite_partitions(derive(merged), f"{folder}/gold/{name}", month)
 
     run_to_end(trips, f"{folder}/checkpoint", batch=batch)
-    return {name: spark.read.parquet(f"{folder}/gold/{name}") for name in GOLD_TABLES}
+    return {name: read_with_schema(spark, f"{folder}/gold/{name}", derive(empty).schema) for name, (derive, _) in GOLD_TABLES.items()}
 
 
 def stream_gold_upkeep(spark: SparkSession, root: str) -> DataFrame:
