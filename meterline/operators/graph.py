@@ -106,26 +106,35 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     raise RuntimeError(f"closure did not finish within {max_rounds} rounds")
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(id, component) with component the smallest vertex id reachable ignoring direction.
 
-    Labels start as the vertex's own id and each round takes the smallest
-    label among a vertex and its neighbours, until no label changes.
+    Each round ties every vertex and its larger neighbours to the smallest of
+    them, and then its smaller ones, which halves long chains: the rounds grow
+    with the logarithm of the longest path. It ends when all edges lead straight to a smallest vertex.
     """
-    und = cut_lineage(undirected(edges))
-    labels = cut_lineage(vertices_of(und).withColumn("component", F.col("id")))
+    links = cut_lineage(_to_smaller(edges))
     for _ in range(max_rounds):
-        offered = (und.join(labels, und.src == labels.id).groupBy("dst").agg(F.min("component").alias("offer")))
-        new = (labels.join(offered, labels.id == offered.dst, "left")
-               .select("id", F.least("component", F.coalesce("offer", "component")).alias("component"),
-                       (F.col("offer") < F.col("component")).alias("changed")))
-        new = cut_lineage(new)
-        if new.filter("changed").isEmpty():
-            return new.select("id", "component")
-        labels = new.select("id", "component")
+        both = undirected(links)
+        least = both.groupBy("src").agg(F.least("src", F.min("dst")).alias("least"))
+        large = both.filter("dst > src").join(least, "src").select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+        large = cut_lineage(_to_smaller(large))
+        under = large.groupBy("src").agg(F.min("dst").alias("least"))
+        ties = F.array(F.struct("src", F.col("least").alias("dst")), F.struct(F.col("dst").alias("src"), F.col("least").alias("dst")))
+        new = cut_lineage(_to_smaller(large.join(under, "src").select(F.inline(ties))))
+        ends = new.select(F.col("dst").alias("src")).distinct()
+        if new.join(ends, "src", "left_semi").isEmpty() and new.groupBy("src").count().filter("count > 1").isEmpty():
+            heads = ends.select(F.col("src").alias("id"), F.col("src").alias("component"))
+            return new.select(F.col("src").alias("id"), F.col("dst").alias("component")).unionByName(heads)
+        links = new
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
+def _to_smaller(edges: DataFrame) -> DataFrame:
+    """Distinct edges from the larger to the smaller vertex."""
+    return edges.filter("src <> dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
+
+
 def shortest_paths(edges: DataFrame, source, max_rounds: int = 10000) -> DataFrame:
     """(id, dist): least total weight of a directed path from ``source`` (Bellman-Ford rounds).
 

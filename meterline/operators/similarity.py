@@ -1,6 +1,6 @@
-"""Similarity joins: Jaccard over word sets and Euclidean over vectors, by locality-sensitive hashing.
+"""Similarity joins: Jaccard over word sets through their rare words, Euclidean over vectors by locality-sensitive hashing.
 
-LSH proposes candidate pairs through equal bucket keys, so work follows the
+Both first propose candidate pairs through equal keys, so work follows the
 number of near pairs rather than all pairs; every candidate's distance is then
 computed exactly and filtered, so no reported pair is false.
 """
@@ -9,35 +9,53 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.feature import BucketedRandomProjectionLSH, HashingTF, MinHashLSH
+from pyspark.ml.feature import BucketedRandomProjectionLSH
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline.operators.joins import bounded_broadcast
 from meterline.operators.ordering import sorted_with_position
+from meterline.sources.storage import cut_lineage
 
 SEED = 42
 
 
-def jaccard_join(left: DataFrame, right: DataFrame, max_distance: float, tables: int = 20) -> DataFrame:
+def jaccard_join(left: DataFrame, right: DataFrame, max_distance: float) -> DataFrame:
     """(left_id, right_id, distance) for word sets with exact Jaccard distance below ``max_distance``.
 
-    ``left`` and ``right`` have (id, words). Words are hashed into a sparse
-    binary vector only to propose candidates (MinHash, ``tables`` OR-ed hash
-    tables); the distance is recomputed on the words themselves.
+    ``left`` and ``right`` have (id, words) with distinct words; ``right`` is the
+    smaller one. Sets that are close share so many words that they still share
+    one if the most common ones of each are left out. So only the rest of each
+    set is joined by word, rare words first, and no pair is missed. Words that
+    never occur in ``right`` only count for the size of a set and are not shuffled.
     """
-    tf = HashingTF(inputCol="words", outputCol="vec", numFeatures=1 << 22, binary=True)
-    lsh = MinHashLSH(inputCol="vec", outputCol="hashes", numHashTables=tables, seed=SEED)
-    lv, rv = tf.transform(left), tf.transform(right)
-    model = lsh.fit(lv)
-    cand = model.approxSimilarityJoin(lv, rv, 1.0, distCol="_approx").select(
-        F.col("datasetA.id").alias("left_id"), F.col("datasetB.id").alias("right_id"),
-        F.col("datasetA.words").alias("a"), F.col("datasetB.words").alias("b"))
-    inter = F.size(F.array_intersect("a", "b"))
-    union = F.size(F.array_union("a", "b"))
-    exact = 1.0 - inter / union
-    return (cand.select("left_id", "right_id", exact.alias("distance")).filter(F.col("distance") < max_distance)
-            .dropDuplicates(["left_id", "right_id"]))
+    share = 1 - max_distance  # of the larger set's words that a close pair has in common, at least
+    right = cut_lineage(right.distinct().withColumn("row", F.monotonically_increasing_id()))
+    known = right.select(F.explode("words").alias("word")).distinct()
+    held = cut_lineage(left.select("id", F.size("words").alias("n"), F.explode("words").alias("word")).join(bounded_broadcast(known), "word"))
+    common = cut_lineage(held.groupBy("word").agg(F.count(F.lit(1)).alias("uses")))
+
+    def rare_first(words: DataFrame, keys: list[str]) -> DataFrame:
+        """Per set its words with their ``uses``, rare ones first, and ``joined``: those that a close pair must share one of."""
+        ordered = F.array_sort(F.collect_list(F.struct(F.coalesce("uses", F.lit(0)).alias("uses"), "word")))
+        sets = words.join(bounded_broadcast(common), "word", "left").groupBy(*keys).agg(ordered.alias("known"))
+        needed = F.floor(F.col("n") * share + 1e-9).cast("int")  # the shared words exceed this number
+        return sets.withColumn("known", F.col("known.word")).withColumn(
+            "joined", F.slice("known", 1, F.greatest(F.size("known") - needed, F.lit(0))))
+
+    one = cut_lineage(rare_first(held, ["id", "n"]))
+    other = cut_lineage(rare_first(right.select("id", "row", F.size("words").alias("n"), F.explode("words").alias("word")), ["id", "row", "n"]))
+    pairs = (one.select(F.col("id").alias("left_id"), "n", F.explode("joined").alias("word"))
+             .join(other.select("row", F.col("n").alias("m"), F.explode("joined").alias("word")), "word")
+             .filter((F.col("n") > share * F.col("m") - 1e-9) & (F.col("m") > share * F.col("n") - 1e-9))
+             .select("left_id", "row").distinct())
+    both = (pairs.join(bounded_broadcast(other.select("row", F.col("id").alias("right_id"), F.col("n").alias("m"), F.col("known").alias("b"))), "row")
+            .join(one.select(F.col("id").alias("left_id"), "n", F.col("known").alias("a")), "left_id"))
+    shared = F.size(F.array_intersect("a", "b"))
+    distance = 1.0 - shared / (F.col("n") + F.col("m") - shared)
+    return (both.select("left_id", "right_id", distance.alias("distance")).filter(F.col("distance") < max_distance)
+            .groupBy("left_id", "right_id").agg(F.min("distance").alias("distance")))
 
 
 def euclidean_self_join(vectors: DataFrame, radius: float, tables: int = 8, bucket_length: float | None = None) -> DataFrame:

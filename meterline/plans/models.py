@@ -12,6 +12,7 @@ from meterline.operators.cooccurrence import similar_items
 from meterline.operators.joins import bounded_broadcast
 from meterline.operators.neighbors import nearest_neighbors
 from meterline.operators.ranking import ranking_quality
+from meterline.operators.sequences import frequent_sequences
 from meterline.operators.text import word_sets
 from meterline.plans.trips import BRONZE_SQL, load_bronze
 from meterline.sources.storage import cut_lineage, run_folder
@@ -215,12 +216,8 @@ def brand_association_rules(spark: SparkSession, root: str) -> DataFrame:
 
 def frequent_event_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Event-type sequences (up to three long) contained in at least half of the users' histories."""
-    events = read_table(spark, root, "events").filter(
-        F.col("user_id").isNotNull() & F.col("event_type").isNotNull() & F.col("ts").isNotNull())
-    seqs = (events.groupBy("user_id")
-            .agg(F.array_sort(F.collect_list(F.struct("ts", "event_id", "event_type"))).alias("s"))
-            .select(F.transform("s", lambda e: F.array(e["event_type"])).alias("sequence")))
-    return models.frequent_sequences(seqs, 0.5, 3)
+    events = read_table(spark, root, "events").filter(F.col("ts").isNotNull())
+    return frequent_sequences(events, "user_id", "event_type", ["ts", "event_id"], 0.5, 3)
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

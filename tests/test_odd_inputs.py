@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from meterline.operators import analytics, features, statistics
+from meterline.operators.graph import connected_components
 from meterline.operators.json_properties import properties
 from meterline.operators.models import frequent_itemsets
+from meterline.operators.sequences import frequent_sequences
+from meterline.operators.similarity import jaccard_join
 from meterline.plans import analysis, models, streams
 from tests.conftest import TABLES
 
@@ -59,3 +63,30 @@ def test_fewer_orders_than_the_least_count(spark):
     baskets = spark.createDataFrame([(1, [5, 6]), (2, [5, 6])], "l_orderkey long, items array<long>")
     assert frequent_itemsets(baskets, 3, 2).count() == 0
     assert {(tuple(r["items"]), r["freq"]) for r in frequent_itemsets(baskets, 2, 2).collect()} == {((5,), 2), ((6,), 2), ((5, 6), 2)}
+
+
+def test_components_of_chains_and_rings(spark):
+    chain = [(i + 1, i) if i % 3 else (i, i + 1) for i in range(70)]
+    edges = spark.createDataFrame(chain + [(100, 101), (101, 102), (102, 100), (200, 200)], "src int, dst int")
+    assert dict(connected_components(edges).collect()) == {**{i: 0 for i in range(71)}, 100: 100, 101: 100, 102: 100}
+    assert connected_components(edges.limit(0)).count() == 0
+
+
+def test_sequences_of_repeated_rows_and_one_busy_user(spark):
+    rows = [(1, "a", 1), (1, "a", 1), (1, "b", 2), (2, "b", 1), (2, "a", 2), (2, "a", 3), (3, None, 1), (None, "a", 1)]
+    rows += [(4, "ab"[i % 2], i) for i in range(500)]
+    table = spark.createDataFrame(rows, "user int, kind string, at int")
+    found = {"".join(r["sequence"]): r["freq"] for r in frequent_sequences(table, "user", "kind", ["at"], 0.6, 3).collect()}
+    assert found == {"a": 3, "b": 3, "aa": 3, "ab": 2, "ba": 2, "aab": 2, "baa": 2}
+
+
+def test_close_word_sets_are_all_found(spark):
+    draw = random.Random(4)
+    common, rare = [f"c{i}" for i in range(8)], [f"r{i}" for i in range(300)]
+    sets = [{*draw.sample(common, draw.randrange(1, 8)), *draw.sample(rare, draw.randrange(12))} for _ in range(300)]
+    items = [set(draw.sample(sorted(s), max(1, len(s) - draw.randrange(5)))) | {"x"} for s in sets[:40]] + sets[:3]
+    table = lambda rows: spark.createDataFrame([(i, sorted(s)) for i, s in enumerate(rows)], "id long, words array<string>")
+    want = {(i, j): 1 - len(a & b) / len(a | b) for i, a in enumerate(sets) for j, b in enumerate(items)}
+    for most in (0.6, 0.3):
+        got = {(r["left_id"], r["right_id"]): r["distance"] for r in jaccard_join(table(sets), table(items), most).collect()}
+        assert got == pytest.approx({p: d for p, d in want.items() if d < most}) and len(got) > 20
