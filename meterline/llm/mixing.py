@@ -10,6 +10,8 @@ expression. All of it runs as DataFrame operations.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, Normalizer
 from pyspark.sql import DataFrame
@@ -17,9 +19,11 @@ from pyspark.sql import functions as F
 
 from meterline.sources.storage import cut_lineage
 
+log = logging.getLogger(__name__)
+
 FEATURES = 1 << 11
 MOST_LABELLED = 10_000
-STEPS = 40
+STEPS = 200
 CLOSE = 1e-3  # shares of a domain's tokens by which its total may miss the target
 STILL = 1e-4  # and by which it must still move from step to step
 SEED = 31
@@ -79,7 +83,8 @@ def fit_rates(members: DataFrame, weights: list[float], least: float = 0.0) -> t
 
     The total is set by the domain that is largest for its weight, which keeps
     a rate of about 1; all others are repeated. ``report`` has the domain
-    totals that were aimed at and reached. Domains without any token are given up.
+    totals that were aimed at and reached; a total that is missed is also logged
+    as a warning. Domains without any token are given up.
     The gradient steps add up and the floor is applied to their sum, so the rate
     stays one short expression. Steps end when the totals are met or, where the
     floor keeps them apart, when they no longer move.
@@ -102,6 +107,8 @@ def fit_rates(members: DataFrame, weights: list[float], least: float = 0.0) -> t
         reached = list(members.select("n_tokens", "membership", rate.alias("_rate")).agg(
             *[F.coalesce(F.sum(F.col("n_tokens") * F.col("membership")[k] * F.col("_rate")), F.lit(0.0))
               for k in range(count)]).first())
+    if any(abs(r - t) > CLOSE * h for r, t, h in zip(reached, targets, held)):
+        log.warning("domain totals %s were aimed at, %s are reached", targets, reached)
     return rate, {"targets": targets, "reached": reached}
 
 

@@ -57,25 +57,33 @@ def url_words() -> F.Column:
 def mine_rules(labelled: DataFrame) -> list[tuple[list[str], str, float]]:
     """(words, label, confidence) of the rules behind ``labelled`` (words, label), the surest first.
 
-    Support and confidence bound their number. A rule is left out if fewer of
-    its words already lead to the same label with at least its confidence.
+    A rule is left out if fewer of its words already lead to the same label with
+    at least its confidence. More than ``MOST_RULES`` after that are an error, not cut.
     """
     baskets = labelled.filter("label is not null").select(
         F.array_append("words", F.concat(F.lit(_LABEL), "label")).alias("items"))
     support = min(1.0, max(LEAST_SUPPORT, LEAST_EXAMPLES / max(baskets.count(), 1)))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=LEAST_CONFIDENCE).fit(baskets)
-    mined = (model.associationRules.filter(F.col("consequent")[0].startswith(_LABEL))
-             .orderBy(F.size("antecedent"), F.desc("confidence"), F.desc("support"), "antecedent").limit(MOST_RULES))
-    kept: dict[frozenset, tuple[str, float]] = {}
-    for rule in mined.collect():
-        words, label = frozenset(rule["antecedent"]), rule["consequent"][0].removeprefix(_LABEL)
-        if not any(known <= words and was == label and sure >= rule["confidence"] for known, (was, sure) in kept.items()):
-            kept[words] = (label, rule["confidence"])
-    return sorted(((sorted(w), label, sure) for w, (label, sure) in kept.items()), key=lambda r: (-r[2], -len(r[0]), r[0]))
+    mined = cut_lineage(model.associationRules.filter(F.col("consequent")[0].startswith(_LABEL)).select(
+        F.array_sort("antecedent").alias("needed"), F.col("consequent")[0].alias("label"), "confidence"))
+    kept = without_covered(mined).limit(MOST_RULES + 1).collect()
+    if len(kept) > MOST_RULES:
+        raise RuntimeError(f"more than {MOST_RULES} rules are left; mine with more support or confidence")
+    found = [(r["needed"], r["label"].removeprefix(_LABEL), r["confidence"]) for r in kept]
+    return sorted(found, key=lambda r: (-r[2], -len(r[0]), r[0]))
+
+
+def without_covered(rules: DataFrame) -> DataFrame:
+    """``rules`` (needed, label, confidence) without those that one with fewer of their words and no less confidence makes needless."""
+    wider = rules.select(F.col("needed")[0].alias("word"), F.col("needed").alias("fewer"), "label", F.col("confidence").alias("sure"))
+    covered = (rules.withColumn("word", F.explode("needed")).join(wider, ["word", "label"])
+               .filter((F.size("fewer") < F.size("needed")) & (F.col("sure") >= F.col("confidence"))
+                       & (F.size(F.array_except("fewer", "needed")) == 0)).select("needed", "label").distinct())
+    return rules.join(covered, ["needed", "label"], "left_anti")
 
 
 def match_rules(df: DataFrame, rules: list[tuple[list[str], str, float]]) -> DataFrame:
-    """``df`` (with ``words``) with ``mined`` (the words of the surest rule that it holds) and ``mined_verdict``.
+    """``df`` (with ``_url_words``) with ``mined`` (the words of the surest rule that it holds) and ``mined_verdict``.
 
     Words in no rule do not matter, so URLs with equal remaining words are
     matched once.
@@ -91,7 +99,7 @@ def match_rules(df: DataFrame, rules: list[tuple[list[str], str, float]]) -> Dat
         [(min(words, key=lambda w: (common[w], w)), words, label, rank) for rank, (words, label, _) in enumerate(rules)],
         "word string, needed array<string>, verdict string, rank int")
     known = F.array(*[F.lit(w) for w in sorted(common)])
-    marked = df.withColumn("_known", F.array_join(F.array_sort(F.array_intersect("words", known)), "\n"))
+    marked = df.withColumn("_known", F.array_join(F.array_sort(F.array_intersect("_url_words", known)), "\n"))
     sets = marked.select("_known").distinct()
     best = (sets.withColumn("held", F.split("_known", "\n")).select("_known", "held", F.explode("held").alias("word"))
             .join(F.broadcast(index), "word").filter(F.size(F.array_except("needed", "held")) == 0)
@@ -110,8 +118,8 @@ def judge_urls(df: DataFrame, listed: dict[str, str], url: str = "url") -> DataF
     Every row stays; columns of the added names are replaced.
     """
     parts = with_host_and_path(df, url).withColumns(
-        {"rule": listed_rule(listed, "rule"), "_listed": listed_rule(listed, "verdict"), "words": url_words()})
-    rules = mine_rules(parts.select("words", F.col("_listed").alias("label")))
+        {"rule": listed_rule(listed, "rule"), "_listed": listed_rule(listed, "verdict"), "_url_words": url_words()})
+    rules = mine_rules(parts.select(F.col("_url_words").alias("words"), F.col("_listed").alias("label")))
     return (match_rules(parts, rules)
             .withColumn("verdict", F.coalesce("_listed", "mined_verdict", F.lit(DEFAULT)))
-            .drop("_listed", "mined_verdict", "words"))
+            .drop("_listed", "mined_verdict", "_url_words"))

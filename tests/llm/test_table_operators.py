@@ -68,6 +68,26 @@ def test_url_verdicts(spark):
     assert found[len(urls) - 1]["verdict"] == "block" and found[4]["verdict"] == "allow"
 
 
+def test_url_columns_stay_and_no_urls_give_no_rows(spark):
+    rows = spark.createDataFrame([(1, "http://a.org/x", "mine", "old")], "page_id long, url string, words string, verdict string")
+    found = url_rules.judge_urls(rows, {"org/": "block"})
+    assert [(r["words"], r["verdict"]) for r in found.collect()] == [("mine", "block")]
+    assert url_rules.judge_urls(rows.limit(0), {"org/": "block"}).count() == 0
+
+
+def test_needless_url_rules_go_before_their_number_is_checked(spark, monkeypatch):
+    """Each site's twelve words always occur together: thousands of combinations say what one word says."""
+    words = [[f"host site{i % 2}", *(f"path {i % 2} {k}" for k in range(11))] for i in range(40)]
+    labelled = spark.createDataFrame([(w, "block" if i % 2 else "allow") for i, w in enumerate(words)], "words array<string>, label string")
+    monkeypatch.setattr(url_rules, "MOST_RULES", 24)
+    rules = url_rules.mine_rules(labelled)
+    assert {(w[0], label) for w, label, _ in rules} == {(w, "block" if i else "allow") for i in (0, 1) for w in words[i]}
+    assert all(len(w) == 1 for w, _, _ in rules)
+    monkeypatch.setattr(url_rules, "MOST_RULES", 23)
+    with pytest.raises(RuntimeError, match="more than 23 rules"):
+        url_rules.mine_rules(labelled)
+
+
 def test_main_text_of_made_up_pages(spark):
     page = ("<html><head><title>t</title><script>var a='</p><p>no';</script></head><body><header>Site</header><nav><ul><li>Menu"
             "</ul></nav><div class=\"ad\">Buy, now. Please.</div><article><h1>Head</h1><p><b>One &amp; two,\n three.<br><p>Four"

@@ -161,6 +161,16 @@ def test_thresholds_keep_the_pigeonhole_law():
     assert sum(limit + 1 for limit in limits) == 4
 
 
+def test_totals_that_no_rates_can_meet_are_reported(spark, caplog):
+    members = spark.createDataFrame([(10, [0.5, 0.5]), (30, [0.5, 0.5])], "n_tokens long, membership array<double>")
+    with caplog.at_level("WARNING"):
+        _, report = mixing.fit_rates(members, [0.9, 0.1], least=1.0)
+    assert "are reached" in caplog.text and report["targets"] == pytest.approx([180.0, 20.0]) and min(report["reached"]) >= 20
+    caplog.clear()
+    mixing.fit_rates(members, [0.5, 0.5])
+    assert not caplog.text
+
+
 def test_mixture_meets_its_targets(spark):
     rng = np.random.default_rng(4)
     rows = []
