@@ -1,8 +1,8 @@
 """Main text of web pages by the text that stands at each tag path.
 
 A page is cut into blocks of text, each at the path of tags that leads to it.
-Text length and punctuation per block are averaged for every path, smoothed
-with the paths above it and fused into one score; blocks at paths that score
+Text length and punctuation are added up for every path, fused with its share
+of the page's text into one score, and smoothed with the paths above it; blocks at paths that score
 far below the best of the whole page are left out, except headings, lists and
 other short blocks that belong to the text beside them. An article or main
 element raises all paths in it to the score of its best one, so it is kept or
@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from html import unescape
+from math import sqrt
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -150,7 +151,11 @@ def _landmark(path: tuple[str, ...]) -> tuple[str, ...]:
 
 
 def path_scores(parts: list[Block]) -> dict[tuple[str, ...], float]:
-    """Score of each path: mean text length times punctuation, averaged with the paths above it below the body.
+    """Score of each path: mean text length times punctuation times its share of the page's text.
+
+    This worth of the text right at a path is evened out with the mean worth of
+    the path and those above it below the body, with all that is in them. So
+    text beside much other text gains, but stray text in a like box does not pass for it.
 
     Paths in an article or main element have the score of the best path in it.
     """
@@ -169,9 +174,15 @@ def path_scores(parts: list[Block]) -> dict[tuple[str, ...], float]:
         total[0] += len(text)
         total[1] += len(PUNCTUATION.findall(text))
         total[2] += 1
+    whole = max(sum(length for length, _, _ in sums), 1)
+
+    def worth() -> list[float]:
+        return [length / count * (1 + marks / count) * length / whole if count else 0.0 for length, marks, count in sums]
+
+    alone = worth()
     for (above, _), place in reversed(places.items()):
         sums[above] = [x + y for x, y in zip(sums[above], sums[place])]
-    fused = [length / count * (1 + marks / count) for length, marks, count in sums if count]
+    fused = worth()
     means = [(0.0, 0)] * len(sums)  # sum and number of the fused values from below the body down
     for (above, tag), place in places.items():
         value, count = means[above]
@@ -180,7 +191,7 @@ def path_scores(parts: list[Block]) -> dict[tuple[str, ...], float]:
     best: dict[tuple[str, ...], float] = defaultdict(float)
     for path, place in ends.items():
         value, count = means[place]
-        scores[path] = value / count if count else fused[place]
+        scores[path] = sqrt(alone[place] * (value / count if count else fused[place]))
         best[_landmark(path)] = max(best[_landmark(path)], scores[path])
     return {path: best[_landmark(path)] if _landmark(path) else score for path, score in scores.items()}
 

@@ -102,6 +102,25 @@ def test_main_text_of_made_up_pages(spark):
 LONG = "A long paragraph of the story, with many words, and commas. It goes on for a while, as stories do."
 
 
+def test_scores_find_the_text_where_no_name_tells(monkeypatch):
+    menu = "".join(f"<li><a href='/{w}'>{w}</a></li>" for w in ("news", "sport", "about us"))
+    page = (f"<body><div><ul>{menu}</ul></div><div><span>Buy now, while it lasts!</span></div><div><h1>Title</h1><div><p>{LONG}</p>"
+            f"<blockquote><p>Short, but said.</p></blockquote><p>{LONG}</p></div></div><div><div>Imprint. All rights reserved.</div></div>")
+    wanted = f"Title {LONG} Short, but said. {LONG}"
+    assert tag_paths.main_text(page) == wanted
+    monkeypatch.setattr(tag_paths, "path_scores", lambda parts: dict.fromkeys((p.path for p in parts), 1.0))
+    assert tag_paths.main_text(page) != wanted
+
+
+def test_scores_alone_find_most_texts_of_the_given_pages(spark, medium, monkeypatch):
+    """Without any list of elements and names, only pages with next to no text go wrong."""
+    pages = [r["html"] for r in spark.read.parquet(f"{medium}/pages.parquet").select("html").dropna().collect()]
+    texts = [tag_paths.main_text(page) for page in pages]
+    for name in ("SKIPPED", "SKIPPED_MARKS", "HEADER_MARKS"):
+        monkeypatch.setattr(tag_paths, name, frozenset())
+    assert sum(tag_paths.main_text(page) == text for page, text in zip(pages, texts)) > 0.9 * len(pages)
+
+
 def test_main_text_beside_a_teaser_article():
     text, card = f"<div><p>{LONG}</p><p>{LONG}</p></div>", "<article><h2>Next</h2><p>Read this.</p></article>"
     for page in (text + card, card + text, f"<main>{text}{card}</main>"):
