@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from meterline.operators import neighbors
+from meterline.operators.concepts import concepts
 from meterline.operators.cooccurrence import similar_items
 from meterline.operators.ranking import ranking_quality
 from meterline.plans import models
+from meterline.plans import text as text_jobs
 from tests.oracle import assert_matches_sql, duck
 
 
@@ -137,3 +140,31 @@ def test_similar_items_within_the_error_bound(spark):
 def test_similar_parts_match_sql(spark, small, odd):
     for root in (small, odd):
         assert_matches_sql(models.similar_parts(spark, root), root, models.SIMILAR_PARTS_SQL)
+
+
+def test_concepts_equal_a_dense_decomposition(spark, small):
+    texts = [r["text"] or "" for r in spark.read.parquet(f"{small}/documents.parquet").select("text").collect()]
+    counts = [Counter(text.lower().split()) for text in texts]
+    vocabulary = sorted(set().union(*counts))
+    used = Counter(term for c in counts for term in c)
+    matrix = np.array([[c[t] * math.log((len(texts) + 1) / (used[t] + 1)) for t in vocabulary] for c in counts])
+    lengths = np.linalg.norm(matrix, axis=1)
+    matrix = matrix[lengths > 0] / lengths[lengths > 0, None]
+    _, values, sides = np.linalg.svd(matrix, full_matrices=False)
+    table = spark.createDataFrame([(i, text.lower().split()) for i, text in enumerate(texts)], "id long, tokens array<string>")
+    found, coordinates = concepts(table, "id")
+    assert [v for _, v, _ in found] == pytest.approx(values[:5], rel=1e-8)
+    for (_, _, terms), side in zip(found, sides):
+        weights = dict(zip(vocabulary, np.abs(side)))
+        assert [weights[t] for t in terms] == pytest.approx(sorted(weights.values(), reverse=True)[:10], rel=1e-5)
+    placed = np.array([r["coordinates"] for r in coordinates.collect()])
+    assert len(placed) == len(matrix) and np.linalg.norm(placed, axis=0) == pytest.approx(values[:5], rel=1e-6)
+    assert [r["singular_value"] for r in text_jobs.document_concepts(spark, small).collect()] == pytest.approx(values[:5], rel=1e-8)
+
+
+def test_concepts_of_few_or_no_documents(spark):
+    table = spark.createDataFrame([(1, ["a", "b"]), (2, ["c"]), (3, [])], "id long, tokens array<string>")
+    found, coordinates = concepts(table, "id")
+    assert [round(v, 9) for _, v, _ in found] == [1.0, 1.0] and coordinates.count() == 2
+    found, coordinates = concepts(table.filter("id = 3"), "id")
+    assert found == [] and coordinates.count() == 0
