@@ -23,11 +23,9 @@ def frequency_index(df: DataFrame, columns: list[str] | tuple[str, ...]) -> Data
     ``StringIndexer`` frequency order). Values are counted with a partial
     aggregate; the ranking window sees one row per distinct value.
     """
-    parts = [
-        df.select(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")).filter(F.col("value").isNotNull())
-        for c in columns
-    ]
-    counts = reduce(DataFrame.unionByName, parts).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])
+    counts = (df.select(F.inline(values)).filter(F.col("value").isNotNull())
+              .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count")))
     w = Window.partitionBy("column_name").orderBy(F.desc("count"), F.asc("value"))
     return counts.withColumn("index", (F.row_number().over(w) - 1).cast("int"))
 

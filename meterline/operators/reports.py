@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,11 +45,9 @@ def unknown_zones(bronze: DataFrame, zones: DataFrame) -> DataFrame:
     Ids are counted per fleet and side first (a small aggregate), and only then
     checked against the broadcast lookup, so the anti join sees one row per id.
     """
-    sides = [
-        bronze.select("taxi_type", F.lit(side).alias("side"), F.col(col).alias("location_id"))
-        for side, col in (("pickup", "pickup_location_id"), ("dropoff", "dropoff_location_id"))
-    ]
-    counted = (reduce(DataFrame.unionByName, sides).filter(F.col("location_id").isNotNull())
+    sides = F.array(*[F.struct(F.lit(side).alias("side"), F.col(f"{side}_location_id").alias("location_id"))
+                      for side in ("pickup", "dropoff")])
+    counted = (bronze.select("taxi_type", F.inline(sides)).filter(F.col("location_id").isNotNull())
                .groupBy("taxi_type", "side", "location_id").agg(F.count(F.lit(1)).alias("trips_count")))
     known = bounded_broadcast(zones.select(F.col("LocationID").cast("int").alias("location_id")))
     return counted.join(known, "location_id", "left_anti").select("taxi_type", "side", "location_id", "trips_count")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.operators import graph
+from meterline.operators.joins import bounded_broadcast
 from meterline.plans.trips import BRONZE_SQL, EXACT_MEAN_SQL, load_bronze
 from meterline.sources.tables import read_table
 
@@ -69,13 +70,13 @@ def top_ranked_named_zones(spark: SparkSession, root: str, k: int = 5) -> DataFr
     zones = read_table(spark, root, "taxi_zones")
     kept = zones.filter(F.col("Zone").isNotNull() & (F.col("Borough") != "Unknown")).select(
         F.col("LocationID").cast("int").alias("id"), F.col("Zone").alias("zone"))
-    ids = F.broadcast(kept.select("id"))
+    ids = bounded_broadcast(kept.select("id"))
     edges = (_edges(spark, root).join(ids.withColumnRenamed("id", "src"), "src")
              .join(ids.withColumnRenamed("id", "dst"), "dst"))
     ranks = graph.pagerank_converged(edges)
-    w = Window.orderBy(F.desc("rank"), F.asc("id"))
-    return (ranks.join(kept, "id").withColumn("rank_position", F.row_number().over(w).cast("int"))
-            .filter(F.col("rank_position") <= k).select("rank_position", "id", "zone", "rank"))
+    first = ranks.join(kept, "id").orderBy(F.desc("rank"), F.asc("id")).limit(k)
+    position = F.row_number().over(Window.orderBy(F.desc("rank"), F.asc("id")))  # over the first k alone
+    return first.select(position.cast("int").alias("rank_position"), "id", "zone", "rank")
 
 
 def cluster_zone_graph(spark: SparkSession, root: str, k: int = 5) -> DataFrame:

@@ -274,9 +274,7 @@ def trips_by_fleet_file_sql(spark: SparkSession, root: str) -> DataFrame:
     load_bronze(spark, root).createOrReplaceTempView("taxis_bronze")
     return spark.sql(
         "SELECT taxi_type, pickup_year, pickup_quarter, count(*) AS trips_count, "
-        "CASE WHEN count(trip_distance) > 0 THEN "
-        "CAST(sum(CAST(rint(trip_distance * 100) AS BIGINT)) AS DOUBLE) / 100.0 / CAST(count(trip_distance) AS DOUBLE) "
-        "END AS avg_distance FROM taxis_bronze GROUP BY 1, 2, 3")
+        "avg(trip_distance) AS avg_distance FROM taxis_bronze GROUP BY 1, 2, 3")
 
 
 TRIPS_BY_FLEET_FILE_SQL_SQL = f"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meterline.operators import gold
 from meterline.plans.trips import BRONZE_SQL, load_bronze
 from meterline.sources import catalog
-from meterline.sources.files import overwrite_partitions, read_avro, write_avro, write_orc
+from meterline.sources.files import read_avro, write_avro, write_orc
 from meterline.sources.storage import run_folder
 from meterline.sources.tables import read_table, table_path
 
@@ -87,9 +87,11 @@ SELECT pickup_month, taxi_type, count(*) AS trips_count, pickup_year FROM bronze
 UPSERT_COLUMNS = ["pickup_ts", "taxi_type", "pickup_location_id", "total_amount", "pickup_year", "pickup_month"]
 
 
-def upsert_month(batch: DataFrame, table_path_: str) -> None:
-    """Replace the stored partitions of the months in ``batch``; other months stay untouched."""
-    overwrite_partitions(batch.select(*UPSERT_COLUMNS), table_path_, ["pickup_year", "pickup_month"])
+def upsert_month(batch: DataFrame, table_path_: str, year: int, month: int) -> None:
+    """Replace one stored month by its rows in ``batch``, also if there are none; other months stay untouched."""
+    rows = batch.filter((F.col("pickup_year") == year) & (F.col("pickup_month") == month))
+    rows.select(*[c for c in UPSERT_COLUMNS if c not in ("pickup_year", "pickup_month")]).write.mode("overwrite").parquet(
+        f"{table_path_}/pickup_year={year}/pickup_month={month}")
 
 
 def read_upserted(spark: SparkSession, table_path_: str) -> DataFrame:
