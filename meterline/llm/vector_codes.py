@@ -10,6 +10,7 @@ may differ is measured on pairs made at the lowest cosine that counts.
 
 from __future__ import annotations
 
+from math import comb, inf
 from typing import NamedTuple
 
 import numpy as np
@@ -23,9 +24,8 @@ from meterline.llm.components import smallest_linked
 from meterline.sources.storage import cut_lineage
 
 COSINE = 0.9
-PARTS = 4  # of a code, each with a hash table
+PARTS = {4: 8, 3: 16, 2: 32}  # parts of a code, each with a hash table, and the most codes; fewer parts are wider and more selective
 BITS = 64
-MOST_CODES = 8
 MOST_MISSED = 0.002  # share of the pairs at the lowest cosine that meet in no table
 MEASURED = 10_000  # pairs that the tables are measured on
 SAMPLE = 20_000  # vectors that the rotations are learned from
@@ -90,12 +90,19 @@ class Tables(NamedTuple):
 
     mean: np.ndarray
     projections: list[np.ndarray]  # one for each code
+    parts: int  # of each code
     count: int  # hash tables, over the parts of the codes in turn
     most_differing: int  # bits of all codes together
 
 
-def _cuts(width: int) -> list[range]:
-    return [range(width * p // PARTS, width * (p + 1) // PARTS) for p in range(PARTS)]
+def _cuts(width: int, parts: int) -> list[range]:
+    return [range(width * p // parts, width * (p + 1) // parts) for p in range(parts)]
+
+
+def _work(tables: Tables, rows: int) -> float:
+    """Entries and candidate pairs that these tables make of so many unrelated vectors."""
+    wide = max(map(len, _cuts(tables.projections[0].shape[1], tables.parts)))
+    return tables.count * (2 * rows * (wide + 1) + rows * (rows - 1) / 2 * (1 + wide + comb(wide, 2)) / 2**wide)
 
 
 def _pairs_at(units: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
@@ -112,20 +119,43 @@ def _pairs_at(units: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]
     return one, cosine * one + np.sqrt(1 - cosine**2) * aside
 
 
-def plan_tables(units: np.ndarray, cosine: float) -> Tables | None:
-    """The fewest tables that miss at most ``MOST_MISSED`` of the pairs at ``cosine``; None if ``MOST_CODES`` codes miss more."""
+def plan_tables(units: np.ndarray, cosine: float, rows: int) -> Tables | None:
+    """The tables with the least work for ``rows`` vectors that miss at most ``MOST_MISSED`` of the pairs at ``cosine``.
+
+    More vectors call for wider parts: these need more tables, but let fewer
+    unrelated vectors meet, so the candidates of each vector stay about as many
+    while the rows grow. None if even the narrowest parts of the most codes miss more.
+    """
     one, two = _pairs_at(units, cosine)
-    met, differing, projections = np.zeros(len(one), bool), np.zeros(len(one), int), []
-    for code in range(MOST_CODES):
-        mean, projection = learn_rotation(units, seed=5 + code)
-        projections.append(projection)
-        differ = ((one - mean) @ projection > 0) != ((two - mean) @ projection > 0)
-        differing += differ.sum(1)
-        for part, cut in enumerate(_cuts(projection.shape[1])):
-            met |= differ[:, cut].sum(1) <= 2
-            if 1 - met.mean() <= MOST_MISSED:
-                return Tables(mean, projections, code * PARTS + part + 1, int(differing.max()))
-    return None
+    learned: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+
+    def code(number: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        while len(learned) <= number:
+            mean, projection = learn_rotation(units, seed=5 + len(learned))
+            learned.append((mean, projection, ((one - mean) @ projection > 0) != ((two - mean) @ projection > 0)))
+        return learned[number]
+
+    def fewest(parts: int, most_work: float) -> Tables | None:
+        met, differing = np.zeros(len(one), bool), np.zeros(len(one), int)
+        for number in range(PARTS[parts]):
+            mean, projection, differ = code(number)
+            differing += differ.sum(1)
+            for part, cut in enumerate(_cuts(projection.shape[1], parts)):
+                met |= differ[:, cut].sum(1) <= 2
+                tables = Tables(mean, [p for _, p, _ in learned[:number + 1]], parts, number * parts + part + 1, int(differing.max()))
+                if _work(tables, rows) >= most_work:
+                    return None
+                if 1 - met.mean() <= MOST_MISSED:
+                    return tables
+        return None
+
+    best = None
+    for parts in PARTS:
+        found = fewest(parts, _work(best, rows) if best else inf)
+        if not found:
+            break
+        best = found
+    return best
 
 
 def _with_codes(df: DataFrame, kind: str, size: int, tables: Tables) -> DataFrame:
@@ -157,8 +187,8 @@ def candidate_pairs(classes: DataFrame, tables: Tables) -> DataFrame:
     first table in which it does, and there the key that is reached by flipping
     the lowest differing bit of ``a`` if there are two.
     """
-    cuts = _cuts(tables.projections[0].shape[1])
-    parts = [(f"code{t // PARTS}", cuts[t % PARTS], f"{_signed(sum(1 << b for b in cuts[t % PARTS]))}L")
+    cuts = _cuts(tables.projections[0].shape[1], tables.parts)
+    parts = [(f"code{t // tables.parts}", cuts[t % tables.parts], f"{_signed(sum(1 << b for b in cuts[t % tables.parts]))}L")
              for t in range(tables.count)]
     codes = [f"code{i}" for i in range(len(tables.projections))]
     keys = [f"struct({t} as t, ({code} & {mask}) ^ {f'shiftleft(1L, {b})' if b >= 0 else '0L'} as part)"
@@ -211,14 +241,14 @@ def link_near_vectors(df: DataFrame, key: str = "vec_id", vector: str = "embeddi
     """
     packed, kind = pack_vectors(df.select(key, vector), vector)
     packed = cut_lineage(packed.withColumn("same", F.when(F.col("packed").isNotNull(), F.struct(
-        F.xxhash64("packed").alias("x"), F.xxhash64("packed", F.lit(1)).alias("y")))))
+        F.xxhash64("packed").alias("x"), F.xxhash64(F.lit(1), "packed").alias("y")))))
     good = packed.filter("packed is not null")
     sample = [r[0] for r in good.orderBy(F.xxhash64(key), key).limit(SAMPLE).select("packed").toLocalIterator()]
     size = (good.agg(F.max(F.length("packed"))).first()[0] or 0) // np.dtype(kind).itemsize
     if not sample:
         return packed.select(key, F.lit(0).cast("long").alias("n_links"), F.col(key).alias("component_id"),
                              F.lit(True).alias("kept"))
-    tables = plan_tables(_units(sample, kind, size), cosine)
+    tables = plan_tables(_units(sample, kind, size), cosine, good.count())
     classes = good.groupBy("same").agg(F.min(F.struct(F.col(key).alias("head"), "packed")).alias("one"),
                                        F.count(F.lit(1)).alias("size")).select("same", "one.*", "size")
     classes = cut_lineage(_with_codes(classes, kind, size, tables) if tables else classes)

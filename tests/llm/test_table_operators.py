@@ -50,6 +50,22 @@ def test_links_just_above_the_least_cosine_are_found(spark, common):
     assert all(found[i] <= links[i].sum() for i in range(1800))
 
 
+def test_candidates_stay_level_while_the_rows_grow():
+    units = np.random.default_rng(8).standard_normal((3000, 64))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    met = {}
+    for rows in (10_000, 10_000_000):
+        tables = vector_codes.plan_tables(units, 0.9, rows)
+        codes = (units - tables.mean) @ np.hstack(tables.projections) > 0
+        one, two, chances = codes[:1500], codes[1500:], []
+        for table in range(tables.count):
+            width = 64 // tables.parts
+            start = 64 * (table // tables.parts) + width * (table % tables.parts)
+            chances.append(((one[:, None, start:start + width] != two[None, :, start:start + width]).sum(2) <= 2).mean())
+        met[rows] = sum(chances) * rows
+    assert met[10_000_000] < 100 * met[10_000]  # for a thousand times the rows
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 102), (101, 102)], "a long, b long")
     found = dict(components.smallest_linked(links).collect())
