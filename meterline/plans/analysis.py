@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterline.operators import features, rhythm, sampling, statistics
+from meterline.operators import features, forecast, rhythm, sampling, statistics
 from meterline.operators.bronze import FIRST_YEAR, LAST_YEAR
 from meterline.plans.trips import BRONZE_SQL, load_bronze
-from meterline.sources.storage import run_folder
+from meterline.sources.storage import cut_lineage, run_folder
 from meterline.sources.tables import read_table
 
 EMBEDDING_DIM = 64
@@ -300,3 +302,31 @@ s AS (SELECT pickup_location_id, sum(x) / 168 AS trips_per_hour,
 SELECT pickup_location_id, trips_per_hour, CASE WHEN d < 1e-9 THEN 0 ELSE d END AS daily_swing,
        CASE WHEN w < 1e-9 THEN 0 ELSE w END AS weekly_swing FROM s
 """
+
+
+def forecast_zone_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Trips per pickup zone and day of the latest known month beside what was forecast for them before it began.
+
+    The forecast for the month after it, learned from all trips, is written beside.
+    """
+    counts = cut_lineage(forecast.daily_counts(load_bronze(spark, root), "pickup_location_id", "pickup_ts"))
+    known, following = dt.date(LAST_YEAR, 12, 1), dt.date(LAST_YEAR + 1, 1, 1)
+    ahead = forecast.forecast_days(counts, "pickup_location_id", following, dt.date(LAST_YEAR + 1, 1, 31))
+    ahead.write.parquet(run_folder(spark, "forecast_zone_demand"))
+    found = forecast.forecast_days(counts, "pickup_location_id", known, following - dt.timedelta(days=1))
+    return found.join(counts, ["pickup_location_id", "day"], "left").select(
+        "pickup_location_id", F.col("day").alias("pickup_date"), F.coalesce("n", F.lit(0)).alias("trips_count"), "forecast")
+
+
+FORECAST_ZONE_DEMAND_SQL = f"""
+WITH c AS (SELECT pickup_location_id AS z, CAST(pickup_ts AS DATE) AS day, count(*) AS n
+           FROM ({BRONZE_SQL}) WHERE pickup_location_id IS NOT NULL GROUP BY 1, 2),
+d AS (SELECT z, CAST(t AS DATE) AS day FROM (SELECT DISTINCT z FROM c WHERE day < DATE '2021-12-01'),
+      generate_series(DATE '2021-12-01', DATE '2021-12-31', INTERVAL 1 DAY) s(t))
+SELECT d.z AS pickup_location_id, d.day AS pickup_date, coalesce(any_value(now.n), 0) AS trips_count,
+       coalesce(sum(past.n), 0) / 8 AS forecast
+FROM d LEFT JOIN c now ON now.z = d.z AND now.day = d.day
+LEFT JOIN c past ON past.z = d.z AND past.day >= DATE '2021-10-06' AND past.day < DATE '2021-12-01'
+                AND isodow(past.day) = isodow(d.day)
+GROUP BY 1, 2
+"""

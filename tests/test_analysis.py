@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from meterline.plans import analysis
+from meterline.plans.trips import BRONZE_SQL
 from tests.oracle import assert_matches_sql, duck, rows_of_spark
 
 CASES = [
@@ -18,6 +19,7 @@ CASES = [
     (analysis.trips_not_in_holdout, analysis.TRIPS_NOT_IN_HOLDOUT_SQL),
     (analysis.fleet_fare_distribution_test, analysis.FLEET_FARE_DISTRIBUTION_TEST_SQL),
     (analysis.zone_pickup_rhythm, analysis.ZONE_PICKUP_RHYTHM_SQL),
+    (analysis.forecast_zone_demand, analysis.FORECAST_ZONE_DEMAND_SQL),
 ]
 
 
@@ -28,7 +30,6 @@ def test_matches_sql(spark, small, odd, job, sql):
 
 
 def _bronze_frame(root):
-    from meterline.plans.trips import BRONZE_SQL
     return duck(root).execute(BRONZE_SQL).df()
 
 
@@ -98,3 +99,14 @@ def test_sampling_laws(spark, small, medium):
     share = counts["test"] / (counts["test"] + counts["train"])
     assert abs(share - 0.2) <= 0.01
     assert sorted(rows_of_spark(parts), key=str) == sorted(rows_of_spark(analysis.train_test_split_trips(spark, medium)), key=str)
+
+
+def test_forecast_is_better_than_last_week(spark, medium):
+    rows = analysis.forecast_zone_demand(spark, medium).toPandas()
+    last_week = duck(medium).execute(f"""
+        SELECT pickup_location_id, isodow(pickup_ts) AS weekday, count(*) AS guess FROM ({BRONZE_SQL})
+        WHERE pickup_ts >= '2021-11-24' AND pickup_ts < '2021-12-01' GROUP BY 1, 2""").df()
+    rows["weekday"] = [day.isoweekday() for day in rows["pickup_date"]]
+    rows = rows.merge(last_week, "left", ["pickup_location_id", "weekday"]).fillna({"guess": 0})
+    error = lambda column: ((rows[column] - rows["trips_count"]) ** 2).mean()
+    assert error("forecast") < error("guess")
