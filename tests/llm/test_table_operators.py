@@ -129,7 +129,7 @@ def test_scores_find_the_text_where_no_name_tells(monkeypatch):
 
 
 def test_scores_alone_find_most_texts_of_the_given_pages(spark, medium, monkeypatch):
-    """Without any list of elements and names, only pages with next to no text go wrong."""
+    """The lists of elements and names are emptied; mostly short texts need them."""
     pages = [r["html"] for r in spark.read.parquet(f"{medium}/pages.parquet").select("html").dropna().collect()]
     texts = [tag_paths.main_text(page) for page in pages]
     for name in ("SKIPPED", "SKIPPED_MARKS", "HEADER_MARKS"):
