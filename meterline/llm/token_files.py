@@ -4,9 +4,9 @@ The documents, in key order, form one stream of ids that is cut into sequences
 of equal length. Each task writes its stretch of the stream as two files in
 Arrow's random-access file format: the sequences with their masks, as
 fixed-size lists, and an index of the documents in it. Reading loads the
-batches that are asked for and slices them without copying; on a local disk the files can be mapped as well. A table of the written files comes
-from the tasks that succeeded, so files of lost or repeated attempts are never
-read.
+batches that are asked for and slices them without copying; on a local disk the
+files can be mapped as well. A table of the written files comes from the tasks
+that succeeded, so files of lost or repeated attempts are never read.
 
 Files go to a folder that all machines share. PyArrow opens it by its URI, so
 local mounts, HDFS and the common object stores work.
