@@ -26,6 +26,7 @@ from meterline.sources.storage import cut_lineage
 COSINE = 0.9
 PARTS = {4: 8, 3: 16, 2: 32}  # parts of a code, each with a hash table, and the most codes; fewer parts are wider and more selective
 BITS = 64
+ENTRY_WORK = 20  # measured: an entry is sorted and shuffled, a candidate pair only compared
 MOST_MISSED = 0.002  # share of the pairs at the lowest cosine that meet in no table
 MEASURED = 10_000  # pairs that the tables are measured on
 SAMPLE = 20_000  # vectors that the rotations are learned from
@@ -100,9 +101,9 @@ def _cuts(width: int, parts: int) -> list[range]:
 
 
 def _work(tables: Tables, rows: int) -> float:
-    """Entries and candidate pairs that these tables make of so many unrelated vectors."""
+    """What it takes to enter so many unrelated vectors into these tables and to compare those that meet."""
     wide = max(map(len, _cuts(tables.projections[0].shape[1], tables.parts)))
-    return tables.count * (2 * rows * (wide + 1) + rows * (rows - 1) / 2 * (1 + wide + comb(wide, 2)) / 2**wide)
+    return tables.count * (ENTRY_WORK * 2 * rows * (wide + 1) + rows * (rows - 1) / 2 * (1 + wide + comb(wide, 2)) / 2**wide)
 
 
 def _pairs_at(units: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:

@@ -54,7 +54,7 @@ def test_candidates_stay_level_while_the_rows_grow():
     units = np.random.default_rng(8).standard_normal((3000, 64))
     units /= np.linalg.norm(units, axis=1, keepdims=True)
     met = {}
-    for rows in (10_000, 10_000_000):
+    for rows in (10_000, 100_000_000):
         tables = vector_codes.plan_tables(units, 0.9, rows)
         codes = (units - tables.mean) @ np.hstack(tables.projections) > 0
         one, two, chances = codes[:1500], codes[1500:], []
@@ -63,7 +63,7 @@ def test_candidates_stay_level_while_the_rows_grow():
             start = 64 * (table // tables.parts) + width * (table % tables.parts)
             chances.append(((one[:, None, start:start + width] != two[None, :, start:start + width]).sum(2) <= 2).mean())
         met[rows] = sum(chances) * rows
-    assert met[10_000_000] < 100 * met[10_000]  # for a thousand times the rows
+    assert met[100_000_000] < 100 * met[10_000]  # for ten thousand times the rows
 
 
 def test_components_of_a_long_chain(spark):
