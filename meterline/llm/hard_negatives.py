@@ -8,7 +8,7 @@ the query's. The ranges of the query's largest coordinates (its focus) are looke
 up in the sorted lists and intersected; only what is left is scored exactly.
 
 Queries are packed into blocks too, and every bucket meets every block in its
-own row of a join, so no task holds more than one of each at a time. A first
+own row of a join, so no comparison holds more than one of each. A first
 pass over a few buckets finds scores that the best rows reach at least, so the
 full pass emits few rows for each query.
 """
@@ -150,10 +150,14 @@ def _best_in_bucket(row: dict, top: int, same_label: bool) -> tuple[list[np.ndar
     return found
 
 
-def _search(index: DataFrame, blocks: DataFrame, count: int, top: int, same_label: bool) -> DataFrame:
-    """(anchor, slot, key, score, place): the ``top`` best rows in ``index`` for each query, places from 1."""
-    stripes = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    striped = index.selectExpr("*", f"pmod(xxhash64(bucket), {stripes}) as stripe", f"explode(sequence(0, {count - 1})) as block")
+def _search(index: DataFrame, blocks: DataFrame, top: int, same_label: bool) -> DataFrame:
+    """(anchor, slot, key, score, place): the ``top`` best rows in ``index`` for each query, places from 1.
+
+    The buckets are dealt over stripes, and each stripe gets all blocks of the
+    queries, which are far fewer than the rows. So a bucket is shuffled once.
+    """
+    stripes = max(1, min(int(index.sparkSession.conf.get("spark.sql.shuffle.partitions")), index.count()))
+    striped = index.withColumn("stripe", F.pmod(F.xxhash64("bucket"), F.lit(stripes)))
     spread = blocks.selectExpr("*", f"explode(sequence(0L, {stripes - 1}L)) as stripe")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,7 +168,7 @@ def _search(index: DataFrame, blocks: DataFrame, count: int, top: int, same_labe
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
                                                  names=["anchor", "slot", "key", "score"])
 
-    cells = striped.join(spread, ["stripe", "block"]).drop("stripe", "block", "bucket")
+    cells = spread.join(striped.hint("merge"), "stripe").drop("stripe", "block", "bucket")  # never broadcast: both sides hold vectors
     order = Window.partitionBy("anchor", "slot").orderBy(F.desc("score"), "key")
     return (cells.mapInArrow(run, "anchor long, slot long, key long, score long")
             .withColumn("place", F.row_number().over(order)).filter(F.col("place") <= top))
@@ -181,11 +185,11 @@ def best_rows(index: DataFrame, queries: DataFrame, top: int, same_label: bool,
     queries = cut_lineage(queries)
     count = max(1, -(-queries.count() // block))
     few = index.filter(F.pmod(F.xxhash64("bucket"), F.lit(first)) == 0)
-    sure = (_search(few, _query_blocks(queries, count), count, top, same_label)
+    sure = (_search(few, _query_blocks(queries, count), top, same_label)
             .filter(F.col("place") == top).select("anchor", "slot", F.col("score").alias("reached")))
     raised = (queries.join(sure, ["anchor", "slot"], "left")
               .withColumn("low", F.greatest("low", "reached")).drop("reached"))
-    return _search(index, _query_blocks(raised, count), count, top, same_label)
+    return _search(index, _query_blocks(raised, count), top, same_label)
 
 
 def mine_hard_negatives(df: DataFrame, anchors: F.Column, key: str = "vec_id", vector: str = "embedding",

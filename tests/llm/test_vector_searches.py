@@ -104,3 +104,11 @@ def test_hard_negatives_of_short_vectors_and_empty_tables(spark):
     rows = [(1, 0, [1.0, 1.0]), (2, 0, [1.0]), (3, 1, [1.0, 0.0]), (3, 1, [1.0, 0.0]), (4, 1, []), (5, 1, [-1.0, 0.0])]
     found = hard_negatives.mine_hard_negatives(spark.createDataFrame(rows, schema), F.col("vec_id") == 1, scale=1)
     assert [tuple(r) for r in found.collect()] == [(1, 2, 1, 3, 1, 1)]
+
+
+def test_search_sends_no_vectors_through_the_driver(spark):
+    table = spark.createDataFrame([(i, i % 2, [float(i), 1.0]) for i in range(20)], "vec_id long, label int, embedding array<float>")
+    found = hard_negatives.mine_hard_negatives(table, F.col("vec_id") < 5, bucket=4)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join Inner, (stripe" in line]
+    assert joins and all("strategy=merge" in line for line in joins)
