@@ -32,6 +32,8 @@ from meterline.streaming.runner import land_files, run_to_end, stream_files, str
 
 log = logging.getLogger(__name__)
 
+BATCHES = 12  # turns, at most, in which the files of a table arrive
+
 
 def _overwrite(path: str):
     """foreachBatch sink replacing ``path`` with each batch's complete result."""
@@ -84,7 +86,7 @@ BLOCKED_WORDS = ["a", "b", "c"]
 def stream_blocklist_counts(spark: SparkSession, root: str) -> DataFrame:
     """Word totals without the blocked words 'a', 'b' and 'c' over streamed document texts."""
     folder = run_folder(spark, "stream_blocklist_counts")
-    return blocklist_counts(spark, stream_table(spark, root, "documents", files_per_batch=1), BLOCKED_WORDS, folder)
+    return blocklist_counts(spark, stream_table(spark, root, "documents", batches=BATCHES), BLOCKED_WORDS, folder)
 
 
 STREAM_BLOCKLIST_COUNTS_SQL = f"SELECT * FROM ({DOCUMENT_WORD_COUNT_SQL}) WHERE word NOT IN ('a', 'b', 'c')"
@@ -109,8 +111,8 @@ def stream_batch_word_counts(spark: SparkSession, root: str, batches: int = 4) -
     return spark.read.parquet(out).select(F.col("batch_id").cast("bigint"), "word", "count")
 
 
-def _bronze_stream(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    return build_bronze({f.name: stream_table(spark, root, f.file_stem(), files_per_batch) for f in FLEETS})
+def _bronze_stream(spark: SparkSession, root: str, batches: int | None = None) -> DataFrame:
+    return build_bronze({f.name: stream_table(spark, root, f.file_stem(), batches) for f in FLEETS})
 
 
 def stream_zone_window_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -295,7 +297,7 @@ def stream_fleet_ab_test(spark: SparkSession, root: str) -> DataFrame:
     The test is updated after every batch; the first batch with a significant
     difference (p < 0.05) is logged.
     """
-    tests = fleet_ab_test(spark, _bronze_stream(spark, root, files_per_batch=1), run_folder(spark, "stream_fleet_ab_test"))
+    tests = fleet_ab_test(spark, _bronze_stream(spark, root, batches=BATCHES), run_folder(spark, "stream_fleet_ab_test"))
     first = tests.filter("significant").agg(F.min("batch_id")).first()[0]
     log.info("first batch with a significant difference: %s", first)
     return tests.orderBy(F.desc("batch_id")).limit(1).drop("batch_id")
@@ -400,7 +402,7 @@ def stream_kmeans_pickups(spark: SparkSession, root: str) -> DataFrame:
 
     Returns the centres after every batch: (batch_id, cluster, pickup_hour, trip_distance, weight).
     """
-    return pickup_centres(spark, _bronze_stream(spark, root, files_per_batch=1), run_folder(spark, "stream_kmeans_pickups"))
+    return pickup_centres(spark, _bronze_stream(spark, root, batches=BATCHES), run_folder(spark, "stream_kmeans_pickups"))
 
 
 def fare_line(spark: SparkSession, trips: DataFrame, folder: str) -> DataFrame:
@@ -432,7 +434,7 @@ def fare_line(spark: SparkSession, trips: DataFrame, folder: str) -> DataFrame:
 def stream_online_fare_regression(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares line of total amount on distance learned from the yellow stream batch by batch,
     scoring the green stream with the model as it stands; (batch_id, n_seen, intercept, slope, rmse)."""
-    return fare_line(spark, _bronze_stream(spark, root, files_per_batch=1), run_folder(spark, "stream_online_fare_regression"))
+    return fare_line(spark, _bronze_stream(spark, root, batches=BATCHES), run_folder(spark, "stream_online_fare_regression"))
 
 
 def payment_predictions(spark: SparkSession, trips: DataFrame, folder: str, memory: float = 0.5) -> DataFrame:
@@ -550,7 +552,7 @@ def stream_sentiment_top(spark: SparkSession, root: str, k: int = 5) -> DataFram
         (weighed.orderBy(F.desc("weight"), "word").limit(k)
          .write.mode("overwrite").parquet(f"{folder}/top/batch_id={batch_id}"))
 
-    run_to_end(stream_table(spark, root, "documents", files_per_batch=1).select("text"), f"{folder}/checkpoint", batch=batch)
+    run_to_end(stream_table(spark, root, "documents", batches=BATCHES).select("text"), f"{folder}/checkpoint", batch=batch)
     return spark.read.parquet(f"{folder}/top").select(F.col("batch_id").cast("bigint"), "word", "count", "score", "weight")
 
 
@@ -591,7 +593,7 @@ def keep_gold(spark: SparkSession, trips: DataFrame, folder: str) -> dict[str, D
 
 def stream_gold_upkeep(spark: SparkSession, root: str) -> DataFrame:
     """The rows of the three gold tables, kept current while trips arrive as a stream."""
-    trips = _bronze_stream(spark, root, files_per_batch=1)
+    trips = _bronze_stream(spark, root, batches=BATCHES)
     return stored_gold(keep_gold(spark, trips, run_folder(spark, "stream_gold_upkeep")))
 
 

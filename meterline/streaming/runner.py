@@ -20,11 +20,17 @@ def stream_files(spark: SparkSession, folder: str, schema: T.StructType, fmt: st
     return reader.load(folder)
 
 
-def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Table ``{root}/{name}.parquet`` read as a stream, be it one file or a folder of part files."""
+def stream_table(spark: SparkSession, root: str, name: str, batches: int | None = None) -> DataFrame:
+    """Table ``{root}/{name}.parquet`` read as a stream, be it one file or a folder of part files.
+
+    With ``batches`` its files arrive in at most so many turns, so that the work
+    done for every batch does not grow with the number of files; else all at once.
+    """
     path = f"{root.rstrip('/')}/{name}.parquet"
     table = spark.read.parquet(path)
-    if all(f.endswith(f"/{name}.parquet") for f in table.inputFiles()):
+    files = table.inputFiles()
+    files_per_batch = max(1, math.ceil(len(files) / batches)) if batches else None
+    if all(f.endswith(f"/{name}.parquet") for f in files):
         return stream_files(spark, root, table.schema, glob=f"{name}.parquet", files_per_batch=files_per_batch)
     return stream_files(spark, path, table.schema, files_per_batch=files_per_batch)
 
