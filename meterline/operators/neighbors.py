@@ -23,6 +23,7 @@ LISTED = 16_384  # vectors per pivot, on average
 MEASURED = 300  # vectors that are compared with all others
 COVERED = 0.97  # share of the measured vectors' true neighbours that the searched lists must hold
 AT_ONCE = 1024  # rows of a distance matrix
+COLUMNS = 4096  # and its columns
 
 
 def _matrix(column: pd.Series) -> np.ndarray:
@@ -35,12 +36,21 @@ def _closest(ids: np.ndarray, queries: np.ndarray, others: np.ndarray, vectors:
     norms = (vectors**2).sum(1)
     for at in range(0, len(ids), AT_ONCE):
         part, own = queries[at:at + AT_ONCE], ids[at:at + AT_ONCE]
-        apart = norms - 2 * part @ vectors.T  # the query's own length is the same for all
-        apart[own[:, None] == others[None, :]] = np.inf
-        count = min(k, len(others))
-        near = np.argpartition(apart, count - 1, axis=1)[:, :count]
-        distance = np.sqrt(((part[:, None, :] - vectors[near]) ** 2).sum(2))
-        found.append(pd.DataFrame({"id": np.repeat(own, count), "other": others[near].ravel(), "distance": distance.ravel()}))
+        names, distances = [], []
+        for start in range(0, len(others), COLUMNS):  # so that a long list needs no larger matrix
+            listed, some = others[start:start + COLUMNS], vectors[start:start + COLUMNS]
+            apart = norms[start:start + COLUMNS] - 2 * part @ some.T  # the query's own length is the same for all
+            apart[own[:, None] == listed[None, :]] = np.inf
+            count = min(k, len(listed))
+            near = np.argpartition(apart, count - 1, axis=1)[:, :count]
+            names.append(listed[near])
+            distance = np.sqrt(((part[:, None, :] - some[near]) ** 2).sum(2))
+            distances.append(np.where(names[-1] == own[:, None], np.inf, distance))
+        if names:
+            name, distance = np.hstack(names), np.hstack(distances)
+            first = np.argsort(distance, axis=1, kind="stable")[:, :k]
+            found.append(pd.DataFrame({"id": np.repeat(own, first.shape[1]), "other": np.take_along_axis(name, first, 1).ravel(),
+                                       "distance": np.take_along_axis(distance, first, 1).ravel()}))
     whole = pd.concat(found) if found else pd.DataFrame({"id": [], "other": [], "distance": []})
     return whole[whole["id"] != whole["other"]]
 
