@@ -162,6 +162,16 @@ def test_concepts_equal_a_dense_decomposition(spark, small):
     assert [r["singular_value"] for r in text_jobs.document_concepts(spark, small).collect()] == pytest.approx(values[:5], rel=1e-8)
 
 
+def test_concepts_do_not_depend_on_the_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    table = spark.createDataFrame([(i, [f"w{w}" for w in rng.zipf(1.6, 12) % 50]) for i in range(40)], "id long, tokens array<string>")
+    whole, _ = concepts(table, "id")
+    monkeypatch.setattr("meterline.operators.concepts.ENTRIES", 60)
+    found, coordinates = concepts(table, "id")
+    assert [v for _, v, _ in found] == pytest.approx([v for _, v, _ in whole], rel=1e-8)
+    assert [terms[0] for _, _, terms in found] == [terms[0] for _, _, terms in whole] and coordinates.count() == 40
+
+
 def test_concepts_of_few_or_no_documents(spark):
     table = spark.createDataFrame([(1, ["a", "b"]), (2, ["c"]), (3, [])], "id long, tokens array<string>")
     found, coordinates = concepts(table, "id")
