@@ -24,6 +24,15 @@ def test_total_amount_regressions_hold_their_quality(spark, medium):
     assert all(r.r2 >= 0.7 for r in models.regress_total_amount_trees(spark, medium).collect())
 
 
+def test_split_rows_hold_their_features_once(spark, small):
+    from meterline.operators.models import payment_rows, split
+    from meterline.plans.trips import load_bronze
+    rows = payment_rows(load_bronze(spark, small, keep=("payment_type",)), ("taxi_type",))
+    train, test = split(rows)
+    assert set(train.columns) == set(test.columns) == {"taxi_type", "label", "features", "part"}
+    assert train.count() + test.count() == rows.count()
+
+
 def test_tuning_reports_every_setting(spark, small):
     rows = models.tune_total_amount_model(spark, small).collect()
     assert len({(r.reg_param, r.elastic_net) for r in rows}) == 6 and all(r.cv_rmse > 0 for r in rows)
