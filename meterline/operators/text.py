@@ -60,12 +60,13 @@ def keywords(docs: DataFrame, k: int = 10, stop_words: list[str] = STOP_WORDS) -
     """(doc_id, rank, word, tf, weight): the ``k`` words of each document with the highest TF-IDF weight.
 
     Words are runs of letters, marks and digits in the lower-cased text,
-    without ``stop_words``. Ties go by word. Counts per document cross the
-    shuffle, not single words.
+    without ``stop_words``. Ties go by word. Texts are brought together by
+    document once; their words are counted and the best ones picked where they lie.
     """
     n_docs = docs.count()
     found = F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{M}\p{Nd}]+)"), 1)
-    words = docs.select("doc_id", F.explode(found).alias("word")).filter(~F.col("word").isin(stop_words))
+    words = (docs.select("doc_id", "text").repartition("doc_id").select("doc_id", F.explode(found).alias("word"))
+             .filter(~F.col("word").isin(stop_words)))
     tf = cut_lineage(words.groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("tf")))
     df = cut_lineage(tf.groupBy("word").agg(F.count(F.lit(1)).alias("df")))
     idf = F.log(F.lit(float(n_docs + 1)) / (F.col("df") + 1))
