@@ -33,6 +33,13 @@ def test_split_rows_hold_their_features_once(spark, small):
     assert train.count() + test.count() == rows.count()
 
 
+def test_split_rows_are_stored_as_plain_columns(spark, small):
+    from meterline.operators.models import PAYMENT_FEATURES, payment_rows, split
+    from meterline.plans.trips import load_bronze
+    train, _ = split(payment_rows(load_bronze(spark, small, keep=("payment_type",))))
+    assert set(spark.read.parquet(*train.inputFiles()).columns) == {*PAYMENT_FEATURES, "label", "part"}
+
+
 def test_tuning_reports_every_setting(spark, small):
     rows = models.tune_total_amount_model(spark, small).collect()
     assert len({(r.reg_param, r.elastic_net) for r in rows}) == 6 and all(r.cv_rmse > 0 for r in rows)
